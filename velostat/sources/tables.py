@@ -59,7 +59,9 @@ def monthly_rows(trips: DataFrame, name_col: str = "source_file") -> DataFrame:
     Rows of other files (station lists, year-only names, upper-case names) are
     left out; repeated rows are kept.
     """
-    return trips.where(is_monthly_file(name_col)).withColumn("period", period_of_monthly_file(name_col))
+    kept = trips.where(is_monthly_file(name_col))
+    rest = [c for c in kept.columns if c not in (name_col, "line_no")]
+    return kept.select(name_col, "line_no", period_of_monthly_file(name_col).alias("period"), *rest)
 
 
 def read_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
