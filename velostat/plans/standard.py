@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.functions import names as N
+from velostat.operators import approx as A
 from velostat.operators import enrich as E
 from velostat.operators import kpi_text as X
 from velostat.operators import kpis as K
 from velostat.operators import quality as Q
 from velostat.operators import reports as R
 from velostat.operators import rollups as U
+from velostat.sources import archives as Z
+from velostat.sources import csv_lines as C
 from velostat.sources.tables import read_monthly_trips, read_table, read_trip_rows
 
 AS_OF_YEAR = 2021
@@ -211,3 +214,34 @@ def encode_kpi_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_kpi_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.decode_kpi_lists(encode_kpi_lists(spark, data_dir))
+
+
+def approx_top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    top = A.approx_top_keys(read_monthly_trips(spark, data_dir), "start_station_id")
+    return top.select("period", "start_station_id", "est_trips")
+
+
+def approx_top_used_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_top_keys(read_monthly_trips(spark, data_dir), "bikeid").select("period", "bikeid", "est_trips")
+
+
+def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.scan_raw_csv(read_table(spark, data_dir, "trip_lines"))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.quarantine_bad_lines(read_table(spark, data_dir, "trip_lines"))
+
+
+def scan_zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Z.scan_zip_archives(read_table(spark, data_dir, "archives"))
+
+
+def monthly_kpis_from_raw_lines(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Indicator records straight from CSV text lines: parse, enrich, aggregate."""
+    return K.monthly_kpis(E.enrich_trips(scan_raw_csv(spark, data_dir), as_of_year))
+
+
+def monthly_kpis_from_archives(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Indicator records from the monthly members of zipped exports."""
+    return K.monthly_kpis(E.enrich_trips(scan_zip_archives(spark, data_dir), as_of_year))

@@ -29,10 +29,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; a cluster run needs a shared folder for job outputs"
         )
-    root = tempfile.mkdtemp(prefix="velostat-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="velostat-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
