@@ -22,6 +22,7 @@ from velostat.sources import enriched as Enr
 from velostat.sources import kpi_file as Kf
 from velostat.sources import landing as Land
 from velostat.sources.tables import monthly_rows, read_table, read_trip_rows
+from velostat.streaming import ingest as S
 
 AS_OF_YEAR = 2021
 CHECK_PERIOD = "201607"
@@ -142,3 +143,40 @@ def catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
 
 
 
+
+
+# ---- streaming runs: catch up with everything that has arrived, then stop ----
+
+def _trip_rows_glob(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/trip_row[s].parquet"
+
+
+def _trip_lines_glob(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/trip_line[s].parquet"
+
+
+def stream_enrich_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "stream-enrich")
+    query = S.start_enrich_stream(
+        S.trip_rows_stream(spark, _trip_rows_glob(data_dir)), f"{folder}/enriched", f"{folder}/checkpoint", AS_OF_YEAR
+    )
+    query.awaitTermination()
+    return S.read_streamed_enriched(spark, f"{folder}/enriched")
+
+
+def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "stream-kpis")
+    query = S.start_indicator_stream(
+        S.trip_rows_stream(spark, _trip_rows_glob(data_dir)), f"{folder}/indicators", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    return S.read_indicators(spark, f"{folder}/indicators")
+
+
+def stream_raw_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = fresh_folder(spark, "stream-lines")
+    query = S.start_line_ingest(
+        S.trip_lines_stream(spark, _trip_lines_glob(data_dir)), f"{folder}/out", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    return S.read_ingested(spark, f"{folder}/out", "parsed")
