@@ -254,3 +254,19 @@ def full_refresh(
     compute_monthly_kpis(spark, layout.enriched, layout.kpis)
     reports = build_yearly_reports(spark, layout.kpis, layout.reports)
     return reports.drop("position", "months_in_year")
+
+
+def outputs_per_period(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Per period: rows stored in the enriched folder and records in the KPI file."""
+    enriched = Enr.stored_counts(spark, layout.enriched).withColumnRenamed("trips", "enriched_rows")
+    records = (
+        Kf.read_kpi_text(spark, layout.kpis)
+        .groupBy(F.concat("year", "month").alias("period"))
+        .agg(F.count(F.lit(1)).alias("kpi_records"))
+    )
+    both = enriched.join(records, "period", "full")
+    return both.select(
+        "period",
+        F.coalesce("enriched_rows", F.lit(0)).cast("long").alias("enriched_rows"),
+        F.coalesce("kpi_records", F.lit(0)).cast("long").alias("kpi_records"),
+    )
