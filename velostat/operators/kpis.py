@@ -153,20 +153,32 @@ def ranked_counts(
     """Rows per (group, key), ranked by count then key (NULL last), cut at ``k`` when given.
 
     With ``name_col``, each key also carries the smallest non-NULL name seen
-    with it in the group.  The name rides along in the same partial aggregate,
-    so spelling variants never split a key's count.
+    with it in the group (see ``named_counts``); counts are summed over all
+    spellings, so variants never split a key's count.
     """
     keys = keys or ["period"]
-    aggs = [F.count(F.lit(1)).alias("trips")]
     if name_col:
-        aggs.append(F.min(name_col).alias("name"))
-    counts = trips.groupBy(*keys, key_col).agg(*aggs)
+        counts = named_counts(trips, keys + [key_col], name_col)
+    else:
+        counts = trips.groupBy(*keys, key_col).agg(F.count(F.lit(1)).alias("trips"))
     ranked = counts.withColumn("rank", rank_in_group(keys, "trips", key_col))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
     return ranked
 
 
+def named_counts(trips: DataFrame, keys: list[str], name_col: str) -> DataFrame:
+    """Rows per key group and the group's smallest non-NULL name.
+
+    Rows are first counted per (keys, name) with a hash aggregate, which
+    collapses repeated names map-side (a hot station costs one partial row
+    per task); the smallest name is then taken over those few distinct
+    spellings, so no task ever sorts trip rows to find a minimum string.
+    """
+    spelled = trips.groupBy(*keys, F.col(name_col).alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    return spelled.groupBy(*keys).agg(F.sum("n").alias("trips"), F.min("name").alias("name"))
+
+
 def top_used_bikes(trips: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked_counts(trips, "bikeid", k=k).select("period", "rank", "bikeid", "trips")
 
@@ -185,10 +197,11 @@ def station_name_lookup(trips: DataFrame) -> DataFrame:
     """One name per (period, side, station id): the smallest non-NULL name on that side."""
     sides = []
     for side in ("start", "end"):
+        keyed = trips.withColumn("station_id", F.col(f"{side}_station_id"))
         sides.append(
-            trips.groupBy("period", F.col(f"{side}_station_id").alias("station_id"))
-            .agg(F.min(f"{side}_station_name").alias("station_name"))
-            .select("period", F.lit(side).alias("side"), "station_id", "station_name")
+            named_counts(keyed, ["period", "station_id"], f"{side}_station_name").select(
+                "period", F.lit(side).alias("side"), "station_id", F.col("name").alias("station_name")
+            )
         )
     return sides[0].unionByName(sides[1])
 
