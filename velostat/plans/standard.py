@@ -197,11 +197,13 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    lists = K.kpi_lists(
-        enriched_monthly(spark, data_dir),
-        ["age_share", "top_used_bikes", "top_start_stations", "top_end_stations"],
+    enriched = enriched_monthly(spark, data_dir)
+    return R.ranked_details(
+        K.age_share(enriched),
+        K.top_used_bikes(enriched),
+        K.top_start_stations(enriched),
+        K.top_end_stations(enriched),
     )
-    return R.report_details(R.with_year_month(lists))
 
 
 def report_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
