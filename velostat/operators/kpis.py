@@ -16,6 +16,7 @@ from velostat.functions.geo import distance_metres
 from velostat.functions.names import period_month, period_year
 from velostat.functions.numeric import half_even_ratio, percent_share, rank_in_group
 from velostat.operators.enrich import SLOT_COLUMNS, distance_column, slot_columns
+from velostat.session import cut_lineage
 
 TOP_K = 10
 GENDER_MALE, GENDER_FEMALE = 1, 2
@@ -245,18 +246,64 @@ def kpi_lists(trips: DataFrame, names: list[str], k: int = TOP_K) -> DataFrame:
     )
 
 
-def monthly_kpis(enriched: DataFrame, k: int = TOP_K) -> DataFrame:
-    """One record per period: means, gender shares, full age list, top bikes and stations, slot shares.
+_GROUP_COLUMNS = ["age", "bikeid", "start_station_id", "start_station_name", "end_station_id", "end_station_name"]
 
-    ``enriched`` carries ``period`` and the enriched trip columns (raw trips
-    after ``enrich_trips``, or published trips read back).  Each part is its
-    own keyed aggregate over only the columns it needs; the per-period results
-    are small (bounded lists) and are joined on ``period``.
+
+def kpi_groups(enriched: DataFrame) -> DataFrame:
+    """All per-month partial results in one pass: ``part`` tells which one a row is.
+
+    One scan feeds five grouping sets - the month, (month, age), (month, bike),
+    (month, start id, start name) and (month, end id, end name) - through a
+    single partial hash aggregate and one shuffle, so a source that is costly
+    to read (CSV text, zipped exports) is read once.  The result holds one row
+    per month and distinct age, bike and station spelling: bounded by the
+    keys, not by the trips.
     """
-    scalars = scalar_indicators(enriched)
-    joined = scalars
-    for name in LIST_TYPES:
-        joined = joined.join(_list_part(enriched, name, k), "period", "left")
+    sets = [
+        ["period"],
+        ["period", "age"],
+        ["period", "bikeid"],
+        ["period", "start_station_id", "start_station_name"],
+        ["period", "end_station_id", "end_station_name"],
+    ]
+    grouped = enriched.groupingSets(sets, "period", *_GROUP_COLUMNS).agg(
+        *indicator_sums(),
+        F.grouping("age").alias("_g_age"),
+        F.grouping("bikeid").alias("_g_bike"),
+        F.grouping("start_station_id").alias("_g_start"),
+        F.grouping("end_station_id").alias("_g_end"),
+    )
+    part = (
+        F.when(F.col("_g_age") == 0, "age")
+        .when(F.col("_g_bike") == 0, "bike")
+        .when(F.col("_g_start") == 0, "start")
+        .when(F.col("_g_end") == 0, "end")
+        .otherwise("month")
+    )
+    return grouped.withColumn("part", part).drop("_g_age", "_g_bike", "_g_start", "_g_end")
+
+
+def _part_lists(groups: DataFrame, k: int) -> dict[str, DataFrame]:
+    ages = groups.where(F.col("part") == "age").select("period", "age", "trips")
+    ages = ages.withColumn("rank", rank_in_group(["period"], "trips", "age"))
+    bikes = groups.where(F.col("part") == "bike").select("period", "bikeid", "trips")
+    bikes = bikes.withColumn("rank", rank_in_group(["period"], "trips", "bikeid")).where(F.col("rank") <= k)
+    out = {
+        "age_share": _ranked_list(ages, {"age": "age", "trips": "trips"}, "age_share"),
+        "top_used_bikes": _ranked_list(bikes, {"bikeid": "bikeid", "trips": "trips"}, "top_used_bikes"),
+    }
+    for side, name in (("start", "top_start_stations"), ("end", "top_end_stations")):
+        spelled = groups.where(F.col("part") == side).select(
+            "period", F.col(f"{side}_station_id").alias("station_id"), F.col(f"{side}_station_name").alias("name"),
+            F.col("trips").alias("n"),
+        )
+        named = spelled.groupBy("period", "station_id").agg(F.sum("n").alias("trips"), F.min("name").alias("name"))
+        ranked = named.withColumn("rank", rank_in_group(["period"], "trips", "station_id")).where(F.col("rank") <= k)
+        out[name] = _ranked_list(ranked, {"name": "name", "trips": "trips"}, name)
+    return out
+
+
+def _record(joined: DataFrame) -> DataFrame:
     return joined.select(
         "period",
         period_year("period").alias("year"),
@@ -272,3 +319,36 @@ def monthly_kpis(enriched: DataFrame, k: int = TOP_K) -> DataFrame:
             ]
         ).alias("time_slots"),
     )
+
+
+def monthly_kpis(enriched: DataFrame, k: int = TOP_K, one_pass: bool = False) -> DataFrame:
+    """One record per period: means, gender shares, full age list, top bikes and stations, slot shares.
+
+    ``enriched`` carries ``period`` and the enriched trip columns (raw trips
+    after ``enrich_trips``, or published trips read back).
+
+    Two plans give the same records:
+
+    * by parts (default, for columnar sources): each part is its own keyed
+      aggregate over only the columns it needs, so the scans read nearly
+      disjoint column sets and no enrichment runs where it is not used;
+    * ``one_pass`` (for sources that are costly to read - CSV text, zipped
+      exports, the enriched CSV folder): every part comes from one scan through
+      grouping sets (``kpi_groups``), whose small result is materialised once
+      with a reliable checkpoint, so the source is parsed once, not per part.
+
+    Either way the per-month parts are small and are joined on ``period``.
+    """
+    if one_pass:
+        groups = cut_lineage(kpi_groups(enriched))
+        scalars = groups.where(F.col("part") == "month").select("period", *SUM_COLUMNS).withColumns(
+            finished_indicators()
+        )
+        parts = _part_lists(groups, k)
+    else:
+        scalars = scalar_indicators(enriched)
+        parts = {name: _list_part(enriched, name, k) for name in LIST_TYPES}
+    joined = scalars
+    for name in LIST_TYPES:
+        joined = joined.join(parts[name], "period", "left")
+    return _record(joined)

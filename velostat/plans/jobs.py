@@ -109,7 +109,7 @@ def compute_monthly_kpis(
 ) -> DataFrame:
     """The KPI job: records from the stored enriched rows, written as the KPI file."""
     stored = Enr.scan_enriched_csv(spark, enriched_root, periods)
-    Kf.write_kpi_csv(K.monthly_kpis(stored), kpi_path)
+    Kf.write_kpi_csv(K.monthly_kpis(stored, one_pass=True), kpi_path)
     return Kf.scan_kpi_csv(spark, kpi_path)
 
 
@@ -120,7 +120,7 @@ def upsert_month_kpis(spark: SparkSession, enriched_root: str, kpi_path: str, pe
     job never reads the file it is overwriting; running it twice gives the
     same file.
     """
-    fresh = K.monthly_kpis(Enr.scan_enriched_csv(spark, enriched_root, [period]))
+    fresh = K.monthly_kpis(Enr.scan_enriched_csv(spark, enriched_root, [period]), one_pass=True)
     kept = Kf.scan_kpi_csv(spark, kpi_path).where(F.col("period") != period)
     merged = cut_lineage(kept.unionByName(fresh))
     Kf.write_kpi_csv(merged, kpi_path)

@@ -241,9 +241,9 @@ def scan_zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_kpis_from_raw_lines(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Indicator records straight from CSV text lines: parse, enrich, aggregate."""
-    return K.monthly_kpis(E.enrich_trips(scan_raw_csv(spark, data_dir), as_of_year))
+    return K.monthly_kpis(E.enrich_trips(scan_raw_csv(spark, data_dir), as_of_year), one_pass=True)
 
 
 def monthly_kpis_from_archives(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Indicator records from the monthly members of zipped exports."""
-    return K.monthly_kpis(E.enrich_trips(scan_zip_archives(spark, data_dir), as_of_year))
+    return K.monthly_kpis(E.enrich_trips(scan_zip_archives(spark, data_dir), as_of_year), one_pass=True)
