@@ -147,3 +147,24 @@ def test_bad_coordinates_give_null(spark):
     )
     got = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert got == [None, None, 0.0]
+
+
+def test_kpi_plans_agree(spark, sf001, odd_dir):
+    from conftest import assert_same_rows, normalise
+    from velostat.sources.tables import read_monthly_trips
+
+    for folder in (sf001, odd_dir):
+        enriched = E.enrich_trips(read_monthly_trips(spark, folder), 2021)
+        by_parts = [normalise(r) for r in K.monthly_kpis(enriched).collect()]
+        one_pass = [normalise(r) for r in K.monthly_kpis(enriched, one_pass=True).collect()]
+        assert_same_rows(one_pass, by_parts)
+
+
+def test_partitioning_does_not_change_records(spark, sf001):
+    from conftest import assert_same_rows, normalise
+    from velostat.sources.tables import read_monthly_trips
+
+    enriched = E.enrich_trips(read_monthly_trips(spark, sf001), 2021)
+    base = [normalise(r) for r in K.monthly_kpis(enriched).collect()]
+    spread = [normalise(r) for r in K.monthly_kpis(enriched.repartition(13, "bikeid")).collect()]
+    assert_same_rows(spread, base)
