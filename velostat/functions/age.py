@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 READABLE_YEAR = r"^[+-]?[0-9]+(\.0)?\z"
 
 
+# White space trimmed from both ends: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def readable_birth_year(birth_year: Column) -> Column:
     """The birth year as a number, or NULL when the text cannot be read as one."""
-    text = F.regexp_replace(birth_year, r"^\s+|\s+$", "")
-    digits = F.regexp_replace(text, r"\.0\z", "")
-    return F.when(text.rlike(READABLE_YEAR), digits.try_cast("long"))
+    text = F.btrim(birth_year, F.lit(WHITE_SPACE))
+    whole = F.when(text.endswith(".0"), F.substring(text, F.lit(1), F.length(text) - 2)).otherwise(text)
+    return F.when(text.rlike(READABLE_YEAR), whole.try_cast("long"))
 
 
 def rider_age(birth_year: Column, as_of_year: int | None = None) -> Column:

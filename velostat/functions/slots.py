@@ -18,32 +18,33 @@ SLOT_COUNT = 4
 SLOT_HOURS = 6
 
 
-def _midnight(ts: Column) -> Column:
-    return F.to_date(ts).cast("timestamp_ntz")
-
-
-def _fraction(ts: Column) -> Column:
-    seconds = F.extract(F.lit("SECOND"), ts)
-    return seconds - F.floor(seconds)
+def _clock(ts: Column) -> Column:
+    """Time of day of ``ts`` in whole seconds, as a day-time interval."""
+    return (
+        F.hour(ts) * F.expr("INTERVAL '1' HOUR")
+        + F.minute(ts) * F.expr("INTERVAL '1' MINUTE")
+        + F.second(ts) * F.expr("INTERVAL '1' SECOND")
+    )
 
 
 def time_slot_flags(start: Column, stop: Column) -> list[Column]:
-    """Four 0/1 integer columns, one per slot; all 0 when start or stop is NULL."""
-    start_day, stop_day = _midnight(start), _midnight(stop)
-    start_frac, stop_frac = _fraction(start), _fraction(stop)
+    """Four 0/1 integer columns, one per slot; all 0 when start or stop is NULL.
+
+    ``start - clock(start)`` is the start's date at midnight plus the start's
+    fractional second; each window bound adds a constant interval to such a
+    base, so the per-row work is a few integer operations.
+    """
+    opens_base = start - _clock(start)
+    closes_base = stop - _clock(stop)
+    both = start.isNotNull() & stop.isNotNull()
     flags = []
     for i in range(1, SLOT_COUNT + 1):
-        opens = start_day + F.make_dt_interval(
-            F.lit(0), F.lit(SLOT_HOURS * (i - 1)), F.lit(0), start_frac
-        )
-        closes = stop_day + F.make_dt_interval(
-            F.lit(0), F.lit(SLOT_HOURS * i - 1), F.lit(59), F.lit(59) + stop_frac
-        )
+        opens = opens_base + F.expr(f"INTERVAL '{SLOT_HOURS * (i - 1)}' HOUR")
+        closes = closes_base + F.expr(f"INTERVAL '{SLOT_HOURS * i - 1}:59:59' HOUR TO SECOND")
         touches = (
             start.between(opens, closes)
             | stop.between(opens, closes)
             | ((start <= opens) & (stop >= closes))
         )
-        both = start.isNotNull() & stop.isNotNull()
         flags.append(F.when(both & F.coalesce(touches, F.lit(False)), 1).otherwise(0).cast("int"))
     return flags
