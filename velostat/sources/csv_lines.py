@@ -83,8 +83,8 @@ def classify_lines(lines: DataFrame, name_col: str = "file_name", text_col: str
     """Lines of monthly files with ``period``, ``kind`` (empty/header/trip/bad), ``n_fields`` and ``fields``."""
     monthly = lines.where(is_monthly_file(name_col))
     text = strip_carriage_return(F.col(text_col))
-    staged = monthly.withColumns({"_text": text})
-    n_fields = field_count(F.col("_text"))
+    staged = monthly.withColumns({"_text": text}).withColumn("_raw", field_texts(F.col("_text")))
+    n_fields = F.when(~F.col("_text").rlike(UNCLOSED_PATTERN), F.size("_raw").cast("int"))
     kind = (
         F.when(F.col("_text") == "", "empty")
         .when(F.col("_text") == TRIP_HEADER, "header")
@@ -100,18 +100,27 @@ def classify_lines(lines: DataFrame, name_col: str = "file_name", text_col: str
     )
 
 
+def of_kind(classified: DataFrame, kind: str) -> DataFrame:
+    """The classified lines of one kind.
+
+    Selected by exploding a zero-or-one element array rather than by a filter:
+    a filter would be pushed below the projection that splits each line and
+    repeat the split there, while this keeps one split per line.
+    """
+    picked = F.filter(F.array(F.col("kind")), lambda k: k == kind)
+    return classified.select("*", F.explode(picked).alias("_picked")).drop("_picked")
+
+
 def trip_rows_from_lines(classified: DataFrame, keys: list[str]) -> DataFrame:
     """Typed trip rows of the lines classified as trips; ``keys`` identify the line."""
-    trips = classified.where(F.col("kind") == "trip").withColumn(
-        "_fields", F.transform(field_texts(F.col("_text")), unquote)
-    )
+    trips = of_kind(classified, "trip").withColumn("_fields", F.transform(F.col("_raw"), unquote))
     typed = [typed_field(F.get(F.col("_fields"), i), dtype).alias(name) for i, (name, _, dtype) in enumerate(TRIP_FIELDS)]
     return trips.select(*keys, "period", *typed)
 
 
 def bad_lines(classified: DataFrame, keys: list[str], text_col: str = "line") -> DataFrame:
     """Lines that are neither empty nor a header and do not hold exactly 15 fields."""
-    return classified.where(F.col("kind") == "bad").select(*keys, "n_fields", text_col)
+    return of_kind(classified, "bad").select(*keys, "n_fields", text_col)
 
 
 def scan_raw_csv(lines: DataFrame) -> DataFrame:
