@@ -9,14 +9,13 @@ rounded result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.geo import distance_metres
 from velostat.functions.names import period_month, period_year
 from velostat.functions.numeric import half_even_ratio, percent_share, rank_in_group
 from velostat.operators.enrich import SLOT_COLUMNS, distance_column, slot_columns
-from velostat.session import cut_lineage
 
 TOP_K = 10
 GENDER_MALE, GENDER_FEMALE = 1, 2
@@ -283,24 +282,42 @@ def kpi_groups(enriched: DataFrame) -> DataFrame:
     return grouped.withColumn("part", part).drop("_g_age", "_g_bike", "_g_start", "_g_end")
 
 
-def _part_lists(groups: DataFrame, k: int) -> dict[str, DataFrame]:
-    ages = groups.where(F.col("part") == "age").select("period", "age", "trips")
-    ages = ages.withColumn("rank", rank_in_group(["period"], "trips", "age"))
-    bikes = groups.where(F.col("part") == "bike").select("period", "bikeid", "trips")
-    bikes = bikes.withColumn("rank", rank_in_group(["period"], "trips", "bikeid")).where(F.col("rank") <= k)
-    out = {
-        "age_share": _ranked_list(ages, {"age": "age", "trips": "trips"}, "age_share"),
-        "top_used_bikes": _ranked_list(bikes, {"bikeid": "bikeid", "trips": "trips"}, "top_used_bikes"),
-    }
-    for side, name in (("start", "top_start_stations"), ("end", "top_end_stations")):
-        spelled = groups.where(F.col("part") == side).select(
-            "period", F.col(f"{side}_station_id").alias("station_id"), F.col(f"{side}_station_name").alias("name"),
-            F.col("trips").alias("n"),
-        )
-        named = spelled.groupBy("period", "station_id").agg(F.sum("n").alias("trips"), F.min("name").alias("name"))
-        ranked = named.withColumn("rank", rank_in_group(["period"], "trips", "station_id")).where(F.col("rank") <= k)
-        out[name] = _ranked_list(ranked, {"name": "name", "trips": "trips"}, name)
-    return out
+def _one_pass_parts(enriched: DataFrame, k: int) -> DataFrame:
+    """Scalar sums and the four lists per period, from one scan, as one chain of steps.
+
+    The grouping-sets rows are merged per (period, part, key) - which sums a
+    station's spellings and keeps its smallest name - ranked within
+    (period, part), and gathered per period by a single aggregate.  Nothing
+    branches, so the source is read once and nothing is materialised.
+    """
+    groups = kpi_groups(enriched)
+    part = F.col("part")
+    key = (
+        F.when(part == "age", F.col("age"))
+        .when(part == "bike", F.col("bikeid"))
+        .when(part == "start", F.col("start_station_id"))
+        .when(part == "end", F.col("end_station_id"))
+    )
+    name = F.when(part == "start", F.col("start_station_name")).when(part == "end", F.col("end_station_name"))
+    merged = groups.select("period", "part", key.alias("key"), name.alias("name"), *SUM_COLUMNS).groupBy(
+        "period", "part", "key"
+    ).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS], F.min("name").alias("name"))
+    order = Window.partitionBy("period", "part").orderBy(F.col("trips").desc(), F.col("key").asc_nulls_last())
+    ranked = merged.withColumn("rank", F.row_number().over(order).cast("int")).where(
+        part.isin("month", "age") | (F.col("rank") <= k)
+    )
+
+    def gathered(which: str, fields: dict[str, str]) -> Column:
+        picked = F.collect_list(F.when(part == which, F.struct("rank", *[F.col(src) for src in set(fields.values())])))
+        return F.transform(F.sort_array(picked), lambda e: F.struct(*[e[src].alias(dst) for dst, src in fields.items()]))
+
+    return ranked.groupBy("period").agg(
+        *[F.max(F.when(part == "month", F.col(c))).alias(c) for c in SUM_COLUMNS],
+        gathered("age", {"age": "key", "trips": "trips"}).alias("age_share"),
+        gathered("bike", {"bikeid": "key", "trips": "trips"}).alias("top_used_bikes"),
+        gathered("start", {"name": "name", "trips": "trips"}).alias("top_start_stations"),
+        gathered("end", {"name": "name", "trips": "trips"}).alias("top_end_stations"),
+    )
 
 
 def _record(joined: DataFrame) -> DataFrame:
@@ -334,21 +351,12 @@ def monthly_kpis(enriched: DataFrame, k: int = TOP_K, one_pass: bool = False) ->
       disjoint column sets and no enrichment runs where it is not used;
     * ``one_pass`` (for sources that are costly to read - CSV text, zipped
       exports, the enriched CSV folder): every part comes from one scan through
-      grouping sets (``kpi_groups``), whose small result is materialised once
-      with a reliable checkpoint, so the source is parsed once, not per part.
-
-    Either way the per-month parts are small and are joined on ``period``.
+      grouping sets (``kpi_groups``) and one chain of small aggregates, so the
+      source is parsed once, not once per part.
     """
     if one_pass:
-        groups = cut_lineage(kpi_groups(enriched))
-        scalars = groups.where(F.col("part") == "month").select("period", *SUM_COLUMNS).withColumns(
-            finished_indicators()
-        )
-        parts = _part_lists(groups, k)
-    else:
-        scalars = scalar_indicators(enriched)
-        parts = {name: _list_part(enriched, name, k) for name in LIST_TYPES}
-    joined = scalars
+        return _record(_one_pass_parts(enriched, k).withColumns(finished_indicators()))
+    joined = scalar_indicators(enriched)
     for name in LIST_TYPES:
-        joined = joined.join(parts[name], "period", "left")
+        joined = joined.join(_list_part(enriched, name, k), "period", "left")
     return _record(joined)
