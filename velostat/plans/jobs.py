@@ -196,20 +196,32 @@ def stored_periods(spark: SparkSession, enriched_root: str) -> DataFrame:
 
 
 def register_month_partitions(
-    spark: SparkSession, layout: Layout, table: str, periods: DataFrame, registrations: DataFrame | None = None
-) -> DataFrame:
-    """Declare the catalog table if absent and attach every data month that is missing."""
+    spark: SparkSession,
+    layout: Layout,
+    table: str,
+    periods: DataFrame,
+    registrations: DataFrame | None = None,
+    report: bool = True,
+) -> DataFrame | None:
+    """Declare the catalog table if absent and attach every data month that is missing.
+
+    With ``report`` the table's partitions afterwards are returned (spec,
+    location, whether added); without it nothing is looked up or returned.
+    """
     Cat.create_external_table(spark, table, layout.enriched)
     if registrations is not None:
         Cat.seed_registrations(spark, table, registrations, layout.base)
     wanted = Cat.wanted_month_specs(periods, layout.enriched_rel)
+    if not report:
+        Cat.attach_missing_partitions(spark, table, wanted, layout.base)
+        return None
     return Cat.register_partitions(spark, table, wanted, layout.base)
 
 
-def partition_trip_counts(spark: SparkSession, table: str, registry: DataFrame) -> DataFrame:
-    """Rows visible through each registered partition (0 for a folder without data)."""
+def partition_trip_counts(spark: SparkSession, table: str, specs: DataFrame) -> DataFrame:
+    """Rows visible through each partition spec in ``specs`` (0 for a folder without data)."""
     counts = spark.table(table).groupBy(*Cat.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("trips"))
-    specs = registry.select(*Cat.PARTITION_COLUMNS)
+    specs = specs.select(*Cat.PARTITION_COLUMNS)
     return specs.join(counts, Cat.PARTITION_COLUMNS, "left").select(
         *Cat.PARTITION_COLUMNS, F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips")
     )
@@ -228,8 +240,8 @@ def publish_trip_catalog(
     """
     if periods is None:
         periods = stored_periods(spark, layout.enriched)
-    registry = register_month_partitions(spark, layout, table, periods, registrations)
-    return partition_trip_counts(spark, table, registry)
+    register_month_partitions(spark, layout, table, periods, registrations, report=False)
+    return partition_trip_counts(spark, table, Cat.registered_specs(spark, table))
 
 
 def full_refresh(
@@ -250,7 +262,7 @@ def full_refresh(
     monthly = monthly_rows(trips)
     published = E.prune_trip_columns(E.enrich_trips(monthly, as_of_year))
     Enr.write_enriched_csv(published, layout.enriched)
-    register_month_partitions(spark, layout, table, monthly.select("period").distinct(), registrations)
+    register_month_partitions(spark, layout, table, monthly.select("period").distinct(), registrations, report=False)
     compute_monthly_kpis(spark, layout.enriched, layout.kpis)
     reports = build_yearly_reports(spark, layout.kpis, layout.reports)
     return reports.drop("position", "months_in_year")

@@ -125,15 +125,15 @@ def seed_registrations(spark: SparkSession, table: str, registrations: DataFrame
     add_partitions(spark, table, [(y, m, d, f"{base.rstrip('/')}/{loc}") for y, m, d, loc in latest])
 
 
-def register_partitions(spark: SparkSession, table: str, wanted: DataFrame, base: str) -> DataFrame:
-    """Attach each wanted month spec that the table does not have yet.
+def attach_missing_partitions(
+    spark: SparkSession, table: str, wanted: DataFrame, base: str
+) -> tuple[set[tuple[int, int, int]], dict[tuple[int, int, int], str]]:
+    """Attach each wanted month spec the table lacks; returns (specs present before, specs added).
 
     ``wanted`` holds (partition_year, partition_month, partition_day, location)
-    with locations relative to ``base``.  Returns the table's partitions after
-    the run, locations relative to ``base``, with ``added`` true for the specs
-    this run attached.  Existing specs are never re-pointed.  Catalog metadata
-    is bounded by the number of registered months, so it is handled on the
-    driver as Spark's own DDL is; no trip data is involved.
+    with locations relative to ``base``.  Existing specs are never re-pointed.
+    Catalog metadata is bounded by the number of registered months, so it is
+    handled on the driver as Spark's own DDL is; no trip data is involved.
     """
     present = {tuple(r) for r in registered_specs(spark, table).collect()}
     to_add: dict[tuple[int, int, int], str] = {}
@@ -141,7 +141,17 @@ def register_partitions(spark: SparkSession, table: str, wanted: DataFrame, base
         if (y, m, d) not in present and (y, m, d) not in to_add:
             to_add[(y, m, d)] = loc
     add_partitions(spark, table, [(y, m, d, f"{base.rstrip('/')}/{loc}") for (y, m, d), loc in to_add.items()])
+    return present, to_add
+
+
+def register_partitions(spark: SparkSession, table: str, wanted: DataFrame, base: str) -> DataFrame:
+    """Attach the missing month specs and report the table's partitions afterwards.
+
+    One row per spec with its location relative to ``base`` and ``added``
+    true for the specs this run attached.
+    """
+    present, added = attach_missing_partitions(spark, table, wanted, base)
     rows = [
         (y, m, d, _relative(partition_location(spark, table, y, m, d), base), False) for y, m, d in sorted(present)
-    ] + [(y, m, d, loc, True) for (y, m, d), loc in to_add.items()]
+    ] + [(y, m, d, loc, True) for (y, m, d), loc in added.items()]
     return spark.createDataFrame(rows, REGISTRY_SCHEMA)
