@@ -54,7 +54,19 @@ def period_month(period: Column | str) -> Column:
     return F.substring(_col(period), 5, 2).try_cast("int")
 
 
+def month_start(period: Column | str) -> Column:
+    """First day of the period's month as a date; NULL when the text is not a valid year and month."""
+    year, month = period_year(period), period_month(period)
+    return F.when(year.isNotNull() & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+
+
+def month_bounds(period: Column | str) -> tuple[Column, Column]:
+    """The first instant of the period's month and of the following month (wall clock)."""
+    first = month_start(period).cast("timestamp_ntz")
+    return first, first + F.make_ym_interval(F.lit(0), F.lit(1))
+
+
 def partition_date_values(period: Column | str) -> tuple[Column, Column, Column, Column]:
     """First day of the period's month and its (year, month, day) partition values."""
-    day1 = F.make_date(period_year(period), period_month(period), F.lit(1))
+    day1 = month_start(period)
     return day1, F.year(day1), F.month(day1), F.dayofmonth(day1)

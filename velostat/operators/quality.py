@@ -7,20 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.functions.age import readable_birth_year
-from velostat.functions.names import is_monthly_file, period_month, period_year
+from velostat.functions.names import is_monthly_file, month_bounds
 from velostat.operators.enrich import distance_column
 
 
-def _month_bounds(period_col: str = "period"):
-    first = F.make_timestamp_ntz(
-        period_year(period_col), period_month(period_col), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    )
-    return first, first + F.make_ym_interval(F.lit(0), F.lit(1))
-
-
 def off_period_trips(monthly: DataFrame) -> DataFrame:
     """Per period: trips, and those starting before, after, or without a start time."""
-    first, following = _month_bounds()
+    first, following = month_bounds("period")
     start = F.col("starttime")
     return monthly.groupBy("period").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -68,16 +61,7 @@ def trip_row_validation(trips: DataFrame) -> DataFrame:
     counted on that pair: the shuffle carries two columns, not the whole row.
     """
     monthly = is_monthly_file("source_file")
-    period = F.substring("source_file", 1, 6)
-    first = F.make_timestamp_ntz(
-        F.substring(period, 1, 4).try_cast("int"),
-        F.substring(period, 5, 2).try_cast("int"),
-        F.lit(1),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
-    following = first + F.make_ym_interval(F.lit(0), F.lit(1))
+    first, following = month_bounds(F.substring("source_file", 1, 6))
     start, stop = F.col("starttime"), F.col("stoptime")
     per_file = trips.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
