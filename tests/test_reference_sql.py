@@ -5,7 +5,7 @@ import pytest
 
 from conftest import assert_same_rows, normalise
 from velostat.plans import reference_sql as SQL
-from velostat.plans import standard
+from velostat.plans import runs, standard
 
 CASES = [
     ("avg_trip_duration", SQL.AVG_TRIP_DURATION_BY_MONTH),
@@ -44,6 +44,24 @@ CASES = [
     ("report_details", SQL.DETAIL_ROWS),
 ]
 
+JOB_CASES = [
+    ("enrich_monthly_files", SQL.PUBLISHED_TRIPS),
+    ("write_enriched_csv", SQL.STORED_TRIPS_PER_MONTH),
+    ("scan_enriched_csv", SQL.PUBLISHED_TRIPS_OF_2016),
+    ("refresh_single_month", SQL.STORED_TRIPS_PER_MONTH),
+    ("compute_monthly_kpis", SQL.MONTHLY_KPI_RECORDS),
+    ("upsert_month_kpis", SQL.MONTHLY_KPI_RECORDS),
+    ("scan_kpi_csv", SQL.MONTHLY_KPI_RECORDS),
+    ("decode_kpi_lists", SQL.MONTHLY_KPI_LISTS),
+    ("build_yearly_reports", SQL.SUMMARY_ROWS_BY_YEAR),
+    ("full_refresh", SQL.MONTHLY_SUMMARY_ROWS),
+    ("land_raw_files", SQL.LANDED_ROWS_PER_FILE),
+    ("register_partitions", SQL.CATALOG_PARTITIONS_AFTER_REGISTRATION),
+    ("publish_trip_catalog", SQL.TRIPS_PER_CATALOG_PARTITION),
+    ("stream_enrich_landed_files", SQL.PUBLISHED_TRIPS),
+    ("stream_monthly_kpis", SQL.MONTHLY_INDICATORS),
+]
+
 TABLES = ["trip_rows", "trip_lines", "landed_files", "registered_partitions", "archives"]
 
 
@@ -75,3 +93,11 @@ def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
     got = [normalise(r) for r in df.collect()]
     ref = _reference_rows(_duck(odd_dir), sql)
     assert_same_rows(got, ref)
+
+
+@pytest.mark.parametrize("name,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
+def test_job_output_matches_reference_sql(spark, sf001, name, sql):
+    module = runs if hasattr(runs, name) else standard
+    got = [normalise(r) for r in getattr(module, name)(spark, sf001).collect()]
+    ref = _reference_rows(_duck(sf001), sql)
+    assert_same_rows(got, ref)

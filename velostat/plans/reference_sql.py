@@ -371,3 +371,52 @@ FROM {_ranked("start_station_id", "start_station_name", 10)}
 UNION ALL
 SELECT CAST(substr(period, 1, 4) AS INTEGER), CAST(substr(period, 5, 2) AS INTEGER), 'end_station', rank, NULL, NULL, name, trips
 FROM {_ranked("end_station_id", "end_station_name", 10)}"""
+
+# ---- what the jobs' outputs hold when read back ---------------------------
+
+STORED_TRIPS_PER_MONTH = f"""WITH {_MONTHLY}
+SELECT period, count(*) AS trips FROM monthly GROUP BY period"""
+
+PUBLISHED_TRIPS_OF_2016 = f"""WITH {_ENRICHED}
+SELECT period, tripduration, start_station_id, start_station_name, end_station_id, end_station_name, bikeid,
+  gender, tripdistance, age, timeslot_1, timeslot_2, timeslot_3, timeslot_4
+FROM enriched WHERE period LIKE '2016%'"""
+
+MONTHLY_KPI_LISTS = f"""WITH {_KPIS}
+SELECT period, gender_share, age_share, top_used_bikes, top_start_stations, top_end_stations, time_slots
+FROM kpis"""
+
+LANDED_ROWS_PER_FILE = f"""WITH {_MONTHLY}
+SELECT period, source_file, count(*) AS rows FROM monthly GROUP BY period, source_file"""
+
+MONTHLY_INDICATORS = f"""WITH {_ENRICHED},
+s AS ({_scalars("period", "enriched")})
+SELECT period, trips, avg_trip_duration, avg_trip_distance, male, female, other FROM s"""
+
+_CATALOG = f"""{_MONTHLY},
+latest AS (
+  SELECT partition_year, partition_month, partition_day, location FROM (
+    SELECT *, row_number() OVER (PARTITION BY partition_year, partition_month, partition_day
+                                 ORDER BY registered_at DESC, location DESC) AS r
+    FROM registered_partitions) WHERE r = 1
+),
+wanted AS (
+  SELECT DISTINCT CAST(substr(period, 1, 4) AS INTEGER) AS partition_year,
+    CAST(substr(period, 5, 2) AS INTEGER) AS partition_month, 1 AS partition_day,
+    'warehouse/trips_final/period=' || period AS location
+  FROM monthly
+),
+registry AS (
+  SELECT partition_year, partition_month, partition_day, location, false AS added FROM latest
+  UNION ALL
+  SELECT w.partition_year, w.partition_month, w.partition_day, w.location, true
+  FROM wanted w ANTI JOIN latest l USING (partition_year, partition_month, partition_day)
+)"""
+
+CATALOG_PARTITIONS_AFTER_REGISTRATION = f"""WITH {_CATALOG}
+SELECT * FROM registry"""
+
+TRIPS_PER_CATALOG_PARTITION = f"""WITH {_CATALOG},
+per_month AS (SELECT period, count(*) AS trips FROM monthly GROUP BY period)
+SELECT r.partition_year, r.partition_month, r.partition_day, coalesce(p.trips, 0) AS trips
+FROM registry r LEFT JOIN per_month p ON r.location = 'warehouse/trips_final/period=' || p.period"""
