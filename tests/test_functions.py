@@ -168,3 +168,29 @@ def test_partitioning_does_not_change_records(spark, sf001):
     base = [normalise(r) for r in K.monthly_kpis(enriched).collect()]
     spread = [normalise(r) for r in K.monthly_kpis(enriched.repartition(13, "bikeid")).collect()]
     assert_same_rows(spread, base)
+
+
+@pytest.mark.parametrize("name", ["monthly_kpis_from_raw_lines", "monthly_kpis_from_archives"])
+def test_records_from_text_sources_equal_per_part_plan(spark, sf001, name):
+    from conftest import assert_same_rows, normalise
+    from velostat.plans import standard
+    from velostat.sources import archives as Z
+    from velostat.sources.tables import read_table
+
+    if name == "monthly_kpis_from_raw_lines":
+        parsed = C.scan_raw_csv(read_table(spark, sf001, "trip_lines"))
+    else:
+        parsed = Z.scan_zip_archives(read_table(spark, sf001, "archives"))
+    want = [normalise(r) for r in K.monthly_kpis(E.enrich_trips(parsed, 2021)).collect()]
+    got = [normalise(r) for r in getattr(standard, name)(spark, sf001).collect()]
+    assert want and len({r["period"] for r in got}) == len(got)
+    assert_same_rows(got, want)
+
+
+def test_age_counts_add_up_to_monthly_rows(spark, sf001):
+    from velostat.plans import standard
+    from velostat.sources.tables import read_monthly_trips
+
+    ages = standard.age_share(spark, sf001).groupBy("period").agg(F.sum("trips").alias("n"))
+    rows = read_monthly_trips(spark, sf001).groupBy("period").count()
+    assert {r.period: r.n for r in ages.collect()} == {r.period: r["count"] for r in rows.collect()}
