@@ -136,3 +136,22 @@ def test_zip_members_match_python(spark, sf001):
     got = [{"archive_name": r["archive_name"], "member_name": r["member_name"], **{k: v for k, v in r.items() if k not in ("archive_name", "member_name")}} for r in got]
     assert expected
     assert_same_rows(got, expected)
+
+
+def test_zip_with_stored_and_nested_members(spark):
+    # an invented export: a stored member, a deflated member in a folder with CRLF endings and no
+    # final newline, and a decoy that is not a monthly file
+    good = "600,2015-12-01 05:55:00,2015-12-01 06:05:00,1,Alder,42.0,-71.0,2,\"Birch, North\",42.01,-71.0,10,Member,1985,1"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr(zipfile.ZipInfo("201512-city-tripdata.csv"), f"{TRIP_HEADER}\n{good}\n\n{good}\n", compress_type=zipfile.ZIP_STORED)
+        z.writestr("exports/201601-city-tripdata.csv", f"{TRIP_HEADER}\r\n{good}\r\njunk\r\n{good}", compress_type=zipfile.ZIP_DEFLATED)
+        z.writestr("stations.csv", "id,name\n1,Alder\n")
+    df = spark.createDataFrame([("export.zip", buf.getvalue())], "archive_name string, content binary")
+    got = sorted((r.member_name, r.line_no, r.period, r.end_station_name) for r in Z.scan_zip_archives(df).collect())
+    assert got == [
+        ("201512-city-tripdata.csv", 2, "201512", "Birch, North"),
+        ("201512-city-tripdata.csv", 4, "201512", "Birch, North"),
+        ("exports/201601-city-tripdata.csv", 2, "201601", "Birch, North"),
+        ("exports/201601-city-tripdata.csv", 4, "201601", "Birch, North"),
+    ]

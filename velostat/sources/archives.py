@@ -1,17 +1,22 @@
 """Zipped exports: monthly CSV members to typed trip rows.
 
-A zip archive cannot be split, so each archive is one unit of work.  Archives
-are spread over tasks by name, then each task streams its archives' monthly
-members line by line (``mapInPandas``, bounded batches) - no archive is
-inflated whole into memory and no member text passes through the driver.
-The lines are then parsed by the same Spark expressions as ``trip_lines``.
+A zip archive holds independent members, so the work is split per member, not
+per archive: a first pass reads only each archive's directory and slices out
+the still-compressed bytes of every monthly member; the slices are spread
+over tasks by (archive, member); a second pass inflates each member as a
+stream and emits its lines in bounded batches.  One large archive is thus
+unpacked by many tasks, no member is ever inflated whole into memory, and no
+member text passes through the driver.  The lines are then parsed by the same
+Spark expressions as ``trip_lines``.
 """
 
 from __future__ import annotations
 
 import io
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,20 +25,70 @@ from pyspark.sql import functions as F
 
 from velostat.sources import csv_lines as C
 
+MEMBER_SLICES_SCHEMA = "archive_name string, member_name string, method int, data binary"
 MEMBER_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
 BATCH_LINES = 8192
+CHUNK_BYTES = 1 << 20
 # Base names of monthly members, the same rule as monthly files on disk.
 _MONTHLY_MEMBER = re.compile(r"[0-9]{6}-[a-z]+-[a-z]+\.csv")
+# Fixed part of a zip local file header: signature and fields up to the name and extra lengths.
+_LOCAL_HEADER = struct.Struct("<IHHHHHIIIHH")
+_STORED, _DEFLATED = 0, 8
 
 
 def _base_name(member: str) -> str:
     return member.rsplit("/", 1)[-1]
 
 
+def _member_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(archive, member, compression method, compressed bytes) of every monthly member."""
+    for batch in batches:
+        for name, content in zip(batch["archive_name"], batch["content"]):
+            view = memoryview(content)
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for info in archive.infolist():
+                    if info.is_dir() or not _MONTHLY_MEMBER.fullmatch(_base_name(info.filename)):
+                        continue
+                    if info.compress_type not in (_STORED, _DEFLATED) or info.flag_bits & 0x1:
+                        raise ValueError(f"{name}: member {info.filename} uses an unsupported zip feature")
+                    fields = _LOCAL_HEADER.unpack_from(view, info.header_offset)
+                    start = info.header_offset + _LOCAL_HEADER.size + fields[9] + fields[10]
+                    data = bytes(view[start : start + info.compress_size])
+                    yield pd.DataFrame(
+                        {
+                            "archive_name": [name],
+                            "member_name": [info.filename],
+                            "method": [info.compress_type],
+                            "data": [data],
+                        }
+                    )
+
+
+def _inflated_chunks(method: int, data: bytes) -> Iterator[bytes]:
+    if method == _STORED:
+        for i in range(0, len(data), CHUNK_BYTES):
+            yield data[i : i + CHUNK_BYTES]
+        return
+    inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+    for i in range(0, len(data), CHUNK_BYTES):
+        out = inflater.decompress(data[i : i + CHUNK_BYTES])
+        if out:
+            yield out
+    tail = inflater.flush()
+    if tail:
+        yield tail
+
+
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream (archive, member, line_no, line) for every line of every monthly member."""
+    """Stream (archive, member, line_no, line) for every line of every member slice."""
     out: dict[str, list] = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
 
+    def emit(archive: str, member: str, number: int, raw: bytes) -> None:
+        out["archive_name"].append(archive)
+        out["member_name"].append(member)
+        out["line_no"].append(number)
+        out["line"].append(raw.decode("utf-8", errors="replace"))
+
     def flush() -> pd.DataFrame:
         frame = pd.DataFrame(out)
         for v in out.values():
@@ -41,29 +96,29 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return frame
 
     for batch in batches:
-        for name, content in zip(batch["archive_name"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir() or not _MONTHLY_MEMBER.fullmatch(_base_name(info.filename)):
-                        continue
-                    with archive.open(info) as member:
-                        for n, raw in enumerate(member, start=1):
-                            text = raw.decode("utf-8", errors="replace")
-                            if text.endswith("\n"):
-                                text = text[:-1]
-                            out["archive_name"].append(name)
-                            out["member_name"].append(info.filename)
-                            out["line_no"].append(n)
-                            out["line"].append(text)
-                            if len(out["line"]) >= BATCH_LINES:
-                                yield flush()
+        for archive, member, method, data in zip(
+            batch["archive_name"], batch["member_name"], batch["method"], batch["data"]
+        ):
+            number, pending = 0, b""
+            for chunk in _inflated_chunks(int(method), data):
+                parts = (pending + chunk).split(b"\n")
+                pending = parts.pop()
+                for raw in parts:
+                    number += 1
+                    emit(archive, member, number, raw)
+                    if len(out["line"]) >= BATCH_LINES:
+                        yield flush()
+            if pending:
+                number += 1
+                emit(archive, member, number, pending)
     if out["line"]:
         yield flush()
 
 
 def archive_member_lines(archives: DataFrame) -> DataFrame:
     """One row per text line of each monthly CSV member of each archive."""
-    spread = archives.select("archive_name", "content").repartition("archive_name")
+    slices = archives.select("archive_name", "content").mapInPandas(_member_slices, MEMBER_SLICES_SCHEMA)
+    spread = slices.repartition("archive_name", "member_name")
     return spread.mapInPandas(_member_lines, MEMBER_LINES_SCHEMA)
 
 
