@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from velostat.operators.approx import approx_top_keys
 from velostat.sources.tables import monthly_rows, read_trip_rows

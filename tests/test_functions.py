@@ -1,6 +1,5 @@
 """Row-level functions and the monthly records on small hand-built trips."""
 
-import datetime as dt
 import math
 
 import pytest

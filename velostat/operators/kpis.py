@@ -60,11 +60,6 @@ SUM_COLUMNS = [
 ]
 
 
-def merge_indicator_sums() -> list[Column]:
-    """Aggregates that combine already-computed partial sums (e.g. across stream batches)."""
-    return [F.sum(c).alias(c) for c in SUM_COLUMNS]
-
-
 def finished_indicators() -> dict[str, Column]:
     """Scalar indicators from the partial sums."""
     gender_n = F.col("gender_n")

@@ -120,10 +120,6 @@ def report_by_year(summary: DataFrame) -> DataFrame:
     )
 
 
-def with_year_month(df: DataFrame) -> DataFrame:
-    return df.withColumns({"year": period_year("period"), "month": period_month("period")})
-
-
 def ranked_details(age_rows: DataFrame, bike_rows: DataFrame, start_rows: DataFrame, end_rows: DataFrame) -> DataFrame:
     """The detail rows straight from ranked per-period counts (no intermediate lists).
 

@@ -11,13 +11,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velostat.operators import enrich as E
 from velostat.operators import kpis as K
 from velostat.plans import jobs as J
 from velostat.session import fresh_folder
-from velostat.sources import catalog as Cat
 from velostat.sources import enriched as Enr
 from velostat.sources import kpi_file as Kf
 from velostat.sources import landing as Land
@@ -138,13 +136,6 @@ def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Land.landed_counts(spark, layout.raw).select("period", "source_file", "rows")
 
 
-def catalog_partitions(spark: SparkSession, table: str) -> DataFrame:
-    return Cat.registered_specs(spark, table).orderBy(*Cat.PARTITION_COLUMNS)
-
-
-
-
-
 # ---- streaming runs: catch up with everything that has arrived, then stop ----
 
 def _trip_rows_glob(data_dir: str) -> str:

@@ -45,11 +45,6 @@ def field_texts(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 0)
 
 
-def field_count(text: Column) -> Column:
-    """Number of fields, NULL when a quoted field is never closed."""
-    return F.when(~text.rlike(UNCLOSED_PATTERN), F.size(field_texts(text)).cast("int"))
-
-
 def unquote(field: Column) -> Column:
     body = F.regexp_extract(field, QUOTED_PATTERN, 1)
     tail = F.regexp_extract(field, QUOTED_PATTERN, 2)

@@ -8,7 +8,6 @@ monthly-file filter down to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velostat.functions.names import is_monthly_file, period_of_monthly_file

@@ -17,7 +17,6 @@ how the input is cut into batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velostat.operators import enrich as E
