@@ -139,3 +139,18 @@ def test_publish_counts_rows_per_partition(spark, sf001, trips):
     for period, n in monthly.items():
         assert counts[(int(period[:4]), int(period[4:]), 1)] == n
     assert counts[(2021, 3, 14)] == monthly["201501"]
+
+
+def test_landing_keeps_rows_unchanged_and_replaces_on_rerun(spark, trips):
+    from velostat.sources import landing as Land
+
+    target = J.Layout(fresh_folder(spark, "landing"))
+    Land.land_raw_files(trips, target.raw)
+    Land.land_raw_files(trips, target.raw)
+    landed = spark.read.option("basePath", target.raw).parquet(target.raw)
+    cols = [c for c in trips.columns]
+    got = [normalise(r) for r in landed.select(*cols).collect()]
+    want = [normalise(r) for r in monthly_rows(trips).select(*cols).collect()]
+    assert_same_rows(got, want)
+    folders = {p for p in os.listdir(target.raw.removeprefix("file:")) if p.startswith("period=")}
+    assert folders == {f"period={r.period}" for r in monthly_rows(trips).select("period").distinct().collect()}
