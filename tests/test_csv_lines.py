@@ -40,13 +40,14 @@ def _typed(text, dtype):
         return text
     if kind.startswith("timestamp"):
         return _timestamp(text)
-    try:
-        if kind == "int":
-            v = int(text.strip())
-            return v if -(2**31) <= v < 2**31 else None
-        return float(text)
-    except ValueError:
+    if kind == "int":
+        if not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+            return None
+        v = int(text.strip())
+        return v if -(2**31) <= v < 2**31 else None
+    if not re.fullmatch(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", text):
         return None
+    return float(text)
 
 
 def _split(text):
@@ -105,6 +106,7 @@ def test_awkward_lines(spark):
         ("201512-city-tripdata.csv", 5, ""),
         ("201512-city-tripdata.csv", 6, "600,12/1/2015 5:55,12/1/2015 06:05,null,,,,,,,,,,\\N,"),
         ("201512-city-tripdata.csv", 7, "junk"),
+        ("201512-city-tripdata.csv", 8, base.format(name="Dock").replace("42.01,", "1.5d,").replace("600,", "6e2,")),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     good = {r.line_no: r for r in C.scan_raw_csv(df).collect()}
@@ -113,6 +115,7 @@ def test_awkward_lines(spark):
     assert good[6].starttime == dt.datetime(2015, 12, 1, 5, 55) and good[6].stoptime == dt.datetime(2015, 12, 1, 6, 5)
     assert good[6].start_station_id is None and good[6].birth_year == "\\N" and good[6].gender is None
     assert bad == {3: 16, 4: None, 7: 1}
+    assert good[8].end_station_latitude is None and good[8].tripduration is None
 
 
 def test_zip_members_match_python(spark, sf001):

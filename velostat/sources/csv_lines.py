@@ -32,6 +32,9 @@ UNCLOSED_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+|),)*+"(?:[^"]++|
 # A quoted field: its body and whatever follows the closing quote.
 QUOTED_PATTERN = r'^"((?:[^"]|"")*)"(.*)\z'
 
+# Number literals: optional sign, digits (with a fraction and exponent for doubles), edge spaces allowed.
+INTEGER_LITERAL = r"^\s*[+-]?[0-9]+\s*\z"
+DOUBLE_LITERAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 US_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
@@ -71,7 +74,8 @@ def typed_field(text: Column, dtype: T.DataType) -> Column:
         return value
     if isinstance(dtype, T.TimestampNTZType):
         return _timestamp(value)
-    return value.try_cast(dtype)
+    literal = DOUBLE_LITERAL if isinstance(dtype, (T.DoubleType, T.FloatType)) else INTEGER_LITERAL
+    return F.when(value.rlike(literal), value.try_cast(dtype))
 
 
 def classify_lines(lines: DataFrame, name_col: str = "file_name", text_col: str = "line") -> DataFrame:
