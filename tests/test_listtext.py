@@ -3,6 +3,8 @@
 import ast
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import normalise
@@ -72,3 +74,30 @@ def test_percent_text_matches_python_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(F.col("v").cast("string")).collect()]
     assert got == [repr(v) for v in values]
+
+
+names = st.one_of(
+    st.none(),
+    st.text(
+        alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"),
+        max_size=30,
+    ),
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(names, st.integers(min_value=0, max_value=10**12)), max_size=6))
+def test_generated_names_round_trip(spark, pairs):
+    rows = [("201601", (1.0, 2.0, 3.0), [], [], pairs, [], [])]
+    schema = (
+        "period string, gender_share struct<male:double,female:double,other:double>, "
+        "age_share array<struct<age:int,trips:bigint>>, top_used_bikes array<struct<bikeid:int,trips:bigint>>, "
+        "top_start_stations array<struct<name:string,trips:bigint>>, "
+        "top_end_stations array<struct<name:string,trips:bigint>>, time_slots array<struct<slot:int,pct:double>>"
+    )
+    df = spark.createDataFrame(rows, schema)
+    text = encode_kpi_lists(df)
+    encoded = text.first().top_start_stations
+    assert ast.literal_eval(encoded) == [tuple(p) for p in pairs]
+    back = decode_kpi_lists(text).first().top_start_stations
+    assert [tuple(e) for e in back] == [tuple(p) for p in pairs]
