@@ -75,7 +75,7 @@ def brute_parse(lines):
     return good, bad
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_parse_matches_python_csv(spark, folder):
     import os
 
