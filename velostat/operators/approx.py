@@ -50,7 +50,7 @@ def approx_top_keys(trips: DataFrame, key_col: str, k: int = 10, max_tracked: in
     kept = F.size(F.filter("top", lambda e: e["item"].isNotNull()))
     short = per_period.where(kept < k).select("period")
     if not short.isEmpty():
-        rows = trips.join(F.broadcast(short), "period", "left_semi").where(F.col(key_col).isNotNull())
+        rows = trips.join(short, "period", "left_semi").where(F.col(key_col).isNotNull())
         others = rows.select("period", key_col).distinct().join(listed, ["period", key_col], "left_anti")
         ranked_others = others.withColumn("_r", F.row_number().over(Window.partitionBy("period").orderBy(key_col)))
         fill = ranked_others.where(F.col("_r") <= k).select("period", key_col, F.lit(0).cast("long").alias("est_trips"))

@@ -2,9 +2,10 @@
 
 A zip archive holds independent members, so the work is split per member, not
 per archive: a first pass reads only each archive's directory and slices out
-the still-compressed bytes of every monthly member; the slices are spread
-over tasks by (archive, member); a second pass inflates each member as a
-stream and emits its lines in bounded batches.  One large archive is thus
+the still-compressed bytes of every monthly member, in parts of bounded size;
+the parts are spread over tasks by (archive, member) and sorted by part; a
+second pass inflates each member as a stream and emits its lines in bounded
+batches.  One large archive is thus
 unpacked by many tasks, no member is ever inflated whole into memory, and no
 member text passes through the driver.  The lines are then parsed by the same
 Spark expressions as ``trip_lines``.
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 
 from velostat.sources import csv_lines as C
 
-MEMBER_SLICES_SCHEMA = "archive_name string, member_name string, method int, data binary"
+MEMBER_SLICES_SCHEMA = "archive_name string, member_name string, method int, part int, data binary"
 MEMBER_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
 BATCH_LINES = 8192
 CHUNK_BYTES = 1 << 20
+# Compressed bytes of a member travel in parts of this size, so no single value grows with the member.
+SLICE_BYTES = 32 << 20
 # Base names of monthly members, the same rule as monthly files on disk.
 _MONTHLY_MEMBER = re.compile(r"[0-9]{6}-[a-z]+-[a-z]+\.csv")
 # Fixed part of a zip local file header: signature and fields up to the name and extra lengths.
@@ -41,7 +44,7 @@ def _base_name(member: str) -> str:
 
 
 def _member_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(archive, member, compression method, compressed bytes) of every monthly member."""
+    """(archive, member, compression method, part number, compressed bytes) of every monthly member."""
     for batch in batches:
         for name, content in zip(batch["archive_name"], batch["content"]):
             view = memoryview(content)
@@ -53,42 +56,68 @@ def _member_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         raise ValueError(f"{name}: member {info.filename} uses an unsupported zip feature")
                     fields = _LOCAL_HEADER.unpack_from(view, info.header_offset)
                     start = info.header_offset + _LOCAL_HEADER.size + fields[9] + fields[10]
-                    data = bytes(view[start : start + info.compress_size])
-                    yield pd.DataFrame(
-                        {
-                            "archive_name": [name],
-                            "member_name": [info.filename],
-                            "method": [info.compress_type],
-                            "data": [data],
-                        }
-                    )
-
-
-def _inflated_chunks(method: int, data: bytes) -> Iterator[bytes]:
-    if method == _STORED:
+                    end = start + info.compress_size
+                    for part, offset in enumerate(range(start, max(end, start + 1), SLICE_BYTES)):
+                        yield pd.DataFrame(
+                            {
+                                "archive_name": [name],
+                                "member_name": [info.filename],
+                                "method": [info.compress_type],
+                                "part": [part],
+                                "data": [bytes(view[offset : min(offset + SLICE_BYTES, end)])],
+                            }
+                        )
+
+
+class _Inflater:
+    """Inflates one member's compressed parts, fed in order, into chunks of text bytes."""
+
+    def __init__(self, method: int):
+        self.method = method
+        self.inflater = zlib.decompressobj(-zlib.MAX_WBITS) if method == _DEFLATED else None
+
+    def feed(self, data: bytes) -> Iterator[bytes]:
         for i in range(0, len(data), CHUNK_BYTES):
-            yield data[i : i + CHUNK_BYTES]
-        return
-    inflater = zlib.decompressobj(-zlib.MAX_WBITS)
-    for i in range(0, len(data), CHUNK_BYTES):
-        out = inflater.decompress(data[i : i + CHUNK_BYTES])
-        if out:
-            yield out
-    tail = inflater.flush()
-    if tail:
-        yield tail
+            piece = data[i : i + CHUNK_BYTES]
+            out = piece if self.inflater is None else self.inflater.decompress(piece)
+            if out:
+                yield out
+
+    def finish(self) -> bytes:
+        return b"" if self.inflater is None else self.inflater.flush()
 
 
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream (archive, member, line_no, line) for every line of every member slice."""
+    """Stream (archive, member, line_no, line) for every line of every member.
+
+    Input rows arrive sorted by (archive, member, part), so one inflater and
+    one line counter carry over from part to part of the same member.
+    """
     out: dict[str, list] = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
+    state = {"key": None, "inflater": None, "number": 0, "pending": b""}
 
-    def emit(archive: str, member: str, number: int, raw: bytes) -> None:
+    def emit(raw: bytes) -> None:
+        state["number"] += 1
+        archive, member = state["key"]
         out["archive_name"].append(archive)
         out["member_name"].append(member)
-        out["line_no"].append(number)
+        out["line_no"].append(state["number"])
         out["line"].append(raw.decode("utf-8", errors="replace"))
 
+    def take(chunk: bytes) -> None:
+        parts = (state["pending"] + chunk).split(b"\n")
+        state["pending"] = parts.pop()
+        for raw in parts:
+            emit(raw)
+
+    def close_member() -> None:
+        if state["key"] is None:
+            return
+        take(state["inflater"].finish())
+        if state["pending"]:
+            emit(state["pending"])
+        state.update(key=None, inflater=None, number=0, pending=b"")
+
     def flush() -> pd.DataFrame:
         frame = pd.DataFrame(out)
         for v in out.values():
@@ -99,18 +128,14 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archive, member, method, data in zip(
             batch["archive_name"], batch["member_name"], batch["method"], batch["data"]
         ):
-            number, pending = 0, b""
-            for chunk in _inflated_chunks(int(method), data):
-                parts = (pending + chunk).split(b"\n")
-                pending = parts.pop()
-                for raw in parts:
-                    number += 1
-                    emit(archive, member, number, raw)
-                    if len(out["line"]) >= BATCH_LINES:
-                        yield flush()
-            if pending:
-                number += 1
-                emit(archive, member, number, pending)
+            if state["key"] != (archive, member):
+                close_member()
+                state.update(key=(archive, member), inflater=_Inflater(int(method)))
+            for chunk in state["inflater"].feed(data):
+                take(chunk)
+                if len(out["line"]) >= BATCH_LINES:
+                    yield flush()
+    close_member()
     if out["line"]:
         yield flush()
 
@@ -118,7 +143,9 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def archive_member_lines(archives: DataFrame) -> DataFrame:
     """One row per text line of each monthly CSV member of each archive."""
     slices = archives.select("archive_name", "content").mapInPandas(_member_slices, MEMBER_SLICES_SCHEMA)
-    spread = slices.repartition("archive_name", "member_name")
+    spread = slices.repartition("archive_name", "member_name").sortWithinPartitions(
+        "archive_name", "member_name", "part"
+    )
     return spread.mapInPandas(_member_lines, MEMBER_LINES_SCHEMA)
 
 
