@@ -41,6 +41,7 @@ PUBLISHED_COLUMNS = [
 
 
 def km_column(df: DataFrame) -> Column:
+    """Unrounded haversine km between the row's start and end coordinates."""
     return haversine_km(
         F.col("start_station_latitude"),
         F.col("start_station_longitude"),
@@ -50,6 +51,7 @@ def km_column(df: DataFrame) -> Column:
 
 
 def distance_column() -> Column:
+    """Trip distance in km rounded half-even to three decimals."""
     return trip_distance(
         F.col("start_station_latitude"),
         F.col("start_station_longitude"),
@@ -59,6 +61,7 @@ def distance_column() -> Column:
 
 
 def slot_columns() -> dict[str, Column]:
+    """The four slot flag columns by name."""
     flags = time_slot_flags(F.col("starttime"), F.col("stoptime"))
     return dict(zip(SLOT_COLUMNS, flags))
 

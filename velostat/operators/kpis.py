@@ -88,6 +88,7 @@ def scalar_indicators(measured: DataFrame, keys: list[str] | None = None) -> Dat
 
 
 def avg_trip_duration(measured: DataFrame) -> DataFrame:
+    """Mean duration per period in whole minutes."""
     sums = measured.groupBy("period").agg(
         F.sum(F.col("tripduration").cast("long")).alias("s"), F.count("tripduration").alias("n")
     )
@@ -95,12 +96,14 @@ def avg_trip_duration(measured: DataFrame) -> DataFrame:
 
 
 def avg_trip_distance(measured: DataFrame) -> DataFrame:
+    """Mean distance per period in km to three decimals, from whole metres."""
     metres = distance_metres(F.col("tripdistance"))
     sums = measured.groupBy("period").agg(F.sum(metres).alias("s"), F.count(metres).alias("n"))
     return sums.select("period", (half_even_ratio(F.col("s"), F.col("n")) / 1000).alias("avg_trip_distance"))
 
 
 def gender_share(trips: DataFrame) -> DataFrame:
+    """Male, female and other percentages per period."""
     g = F.col("gender")
     sums = trips.groupBy("period").agg(
         F.count(g).alias("n"),
@@ -116,6 +119,7 @@ def gender_share(trips: DataFrame) -> DataFrame:
 
 
 def slot_counts(measured: DataFrame) -> DataFrame:
+    """Rows flagged in each slot per period."""
     return measured.groupBy("period").agg(*[F.sum(F.col(c).cast("long")).alias(c) for c in SLOT_COLUMNS])
 
 
@@ -175,15 +179,18 @@ def named_counts(trips: DataFrame, keys: list[str], name_col: str) -> DataFrame:
 
 
 def top_used_bikes(trips: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` bikes with the most trips per period."""
     return ranked_counts(trips, "bikeid", k=k).select("period", "rank", "bikeid", "trips")
 
 
 def top_start_stations(trips: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` busiest start stations per period."""
     r = ranked_counts(trips, "start_station_id", "start_station_name", k=k)
     return r.select("period", "rank", "start_station_id", "name", "trips")
 
 
 def top_end_stations(trips: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` busiest end stations per period."""
     r = ranked_counts(trips, "end_station_id", "end_station_name", k=k)
     return r.select("period", "rank", "end_station_id", "name", "trips")
 

@@ -181,17 +181,20 @@ def build_yearly_reports(spark: SparkSession, kpi_path: str, reports_root: str)
 
 
 def read_summary_reports(spark: SparkSession, reports_root: str) -> DataFrame:
+    """The yearly summary tables read back."""
     stored = spark.read.schema(SUMMARY_SCHEMA).options(**CSV_OPTIONS).csv(f"{reports_root}/summary")
     return stored.select("year", "month", "position", "months_in_year",
                          *[c for c in R.SUMMARY_COLUMNS if c not in ("year", "month")])
 
 
 def read_detail_reports(spark: SparkSession, reports_root: str) -> DataFrame:
+    """The yearly detail tables read back as long rows."""
     stored = spark.read.schema(DETAIL_SCHEMA).options(**CSV_OPTIONS).csv(f"{reports_root}/details")
     return stored.select("year", "month", "detail", "rank", "age", "bikeid", "station_name", "trips")
 
 
 def stored_periods(spark: SparkSession, enriched_root: str) -> DataFrame:
+    """The months present in the enriched folder."""
     return Enr.read_enriched_csv(spark, enriched_root).select("period").distinct()
 
 

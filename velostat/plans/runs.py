@@ -40,17 +40,20 @@ def _published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the enrichment job into a fresh folder; the stored rows read back."""
     layout = _layout(spark, "enrich")
     return J.enrich_monthly_files(read_trip_rows(spark, data_dir), layout.enriched, AS_OF_YEAR)
 
 
 def write_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write published trips into a fresh enriched folder; rows stored per month."""
     layout = _layout(spark, "enriched")
     Enr.write_enriched_csv(_published(spark, data_dir), layout.enriched)
     return Enr.stored_counts(spark, layout.enriched)
 
 
 def scan_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the enriched folder, then read back the twelve months of 2016."""
     layout = _layout(spark, "enriched")
     Enr.write_enriched_csv(_published(spark, data_dir), layout.enriched)
     return Enr.scan_enriched_csv(spark, layout.enriched, YEAR_2016)
@@ -61,24 +64,28 @@ def _monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_kpi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the KPI file; its content read back as text columns."""
     layout = _layout(spark, "kpis")
     Kf.write_kpi_csv(_monthly_kpis(spark, data_dir), layout.kpis)
     return Kf.read_kpi_text(spark, layout.kpis)
 
 
 def scan_kpi_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the KPI file, then load it as typed monthly records."""
     layout = _layout(spark, "kpis")
     Kf.write_kpi_csv(_monthly_kpis(spark, data_dir), layout.kpis)
     return Kf.scan_kpi_csv(spark, layout.kpis)
 
 
 def compute_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich into a folder, then run the KPI job over it; the stored records."""
     layout = _layout(spark, "kpi-job")
     J.enrich_monthly_files(read_trip_rows(spark, data_dir), layout.enriched, AS_OF_YEAR)
     return J.compute_monthly_kpis(spark, layout.enriched, layout.kpis)
 
 
 def build_yearly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich, compute the KPI file, then build the yearly reports; the summary rows."""
     layout = _layout(spark, "report-job")
     J.enrich_monthly_files(read_trip_rows(spark, data_dir), layout.enriched, AS_OF_YEAR)
     J.compute_monthly_kpis(spark, layout.enriched, layout.kpis)
@@ -94,6 +101,7 @@ def register_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_trip_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich, then attach the months to the catalog; trips visible per partition."""
     layout = _layout(spark, "publish")
     trips = read_trip_rows(spark, data_dir)
     J.enrich_monthly_files(trips, layout.enriched, AS_OF_YEAR)
@@ -103,6 +111,7 @@ def publish_trip_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh into a fresh folder; the summary report rows."""
     layout = _layout(spark, "refresh")
     return J.full_refresh(
         read_trip_rows(spark, data_dir),
@@ -114,6 +123,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_single_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich all months, re-enrich one month in place; rows stored per month."""
     layout = _layout(spark, "refresh-month")
     trips = read_trip_rows(spark, data_dir)
     J.enrich_monthly_files(trips, layout.enriched, AS_OF_YEAR)
@@ -122,6 +132,7 @@ def refresh_single_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the KPI file, re-enrich one month and merge its new record; the records."""
     layout = _layout(spark, "upsert")
     trips = read_trip_rows(spark, data_dir)
     J.enrich_monthly_files(trips, layout.enriched, AS_OF_YEAR)
@@ -131,6 +142,7 @@ def upsert_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each monthly file unchanged in a fresh raw area; rows per landed file."""
     layout = _layout(spark, "landing")
     Land.land_raw_files(read_trip_rows(spark, data_dir), layout.raw)
     return Land.landed_counts(spark, layout.raw).select("period", "source_file", "rows")
@@ -147,6 +159,7 @@ def _trip_lines_glob(data_dir: str) -> str:
 
 
 def stream_enrich_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream-enrich ``trip_rows`` until caught up; the committed rows."""
     folder = fresh_folder(spark, "stream-enrich")
     query = S.start_enrich_stream(
         S.trip_rows_stream(spark, _trip_rows_glob(data_dir)), f"{folder}/enriched", f"{folder}/checkpoint", AS_OF_YEAR
@@ -156,6 +169,7 @@ def stream_enrich_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream monthly indicators over ``trip_rows`` until caught up; the final table."""
     folder = fresh_folder(spark, "stream-kpis")
     query = S.start_indicator_stream(
         S.trip_rows_stream(spark, _trip_rows_glob(data_dir)), f"{folder}/indicators", f"{folder}/checkpoint"
@@ -165,6 +179,7 @@ def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_raw_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream-parse ``trip_lines`` until caught up; the parsed rows."""
     folder = fresh_folder(spark, "stream-lines")
     query = S.start_line_ingest(
         S.trip_lines_stream(spark, _trip_lines_glob(data_dir)), f"{folder}/out", f"{folder}/checkpoint"

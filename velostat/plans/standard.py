@@ -28,6 +28,7 @@ AS_OF_YEAR = 2021
 
 
 def enriched_monthly(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Monthly rows of ``trip_rows`` with distance, age and slot flags appended."""
     return E.enrich_trips(read_monthly_trips(spark, data_dir), as_of_year)
 
 
@@ -37,101 +38,124 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip duration per month in whole minutes (half-even)."""
     return K.avg_trip_duration(read_monthly_trips(spark, data_dir))
 
 
 def avg_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip distance per month in km, to three decimals (half-even over whole metres)."""
     return K.avg_trip_distance(K.with_measures(read_monthly_trips(spark, data_dir)))
 
 
 def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of each month's trips with gender code 1, 2 and any other code."""
     return K.gender_share(read_monthly_trips(spark, data_dir))
 
 
 def age_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per rider age per month, every age kept, ranked by trips then age."""
     return K.age_share(enriched_monthly(spark, data_dir)).select("period", "age", "rank", "trips")
 
 
 def time_slot_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each slot's share of all slot flags set in a month, four rows per month."""
     return K.time_slot_share(K.with_measures(read_monthly_trips(spark, data_dir)))
 
 
 def top_used_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten bikes with the most trips per month."""
     return K.top_used_bikes(read_monthly_trips(spark, data_dir))
 
 
 def top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest start stations per month, counted by id and named by their smallest name."""
     return K.top_start_stations(read_monthly_trips(spark, data_dir))
 
 
 def top_end_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest end stations per month, counted by id and named by their smallest name."""
     return K.top_end_stations(read_monthly_trips(spark, data_dir))
 
 
 def station_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name per station id, month and side (start or end)."""
     return K.station_name_lookup(read_monthly_trips(spark, data_dir))
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly row with all its columns plus distance, age and the four slot flags."""
     return enriched_monthly(spark, data_dir)
 
 
 def prune_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched monthly rows reduced to the published trip columns."""
     return E.prune_trip_columns(enriched_monthly(spark, data_dir))
 
 
 def filter_by_value(spark: SparkSession, data_dir: str, column: str = "gender", value=2) -> DataFrame:
+    """Published trips whose ``column`` equals ``value`` (default: gender 2)."""
     return E.filter_by_value(prune_trip_columns(spark, data_dir), column, value)
 
 
 def conform_catalog_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published trips under the catalog table's names, order and narrow types."""
     return E.conform_catalog_schema(prune_trip_columns(spark, data_dir))
 
 
 def haversine_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded great-circle km per monthly row."""
     trips = read_monthly_trips(spark, data_dir)
     return trips.select("source_file", "line_no", E.km_column(trips).alias("km"))
 
 
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle km per monthly row, rounded half-even to whole metres."""
     return read_monthly_trips(spark, data_dir).select(
         "source_file", "line_no", E.distance_column().alias("tripdistance")
     )
 
 
 def rider_age(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """Rider age per monthly row relative to ``as_of_year`` (0 when unreadable)."""
     return read_monthly_trips(spark, data_dir).select(
         "source_file", "line_no", "birth_year", age_of(F.col("birth_year"), as_of_year).alias("age")
     )
 
 
 def time_slot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four slot flags per monthly row."""
     trips = read_monthly_trips(spark, data_dir)
     return trips.select("source_file", "line_no", *[c.alias(n) for n, c in E.slot_columns().items()])
 
 
 
 def kpis_by_start_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators grouped by the month each trip started in."""
     return U.kpis_by_start_month(read_monthly_trips(spark, data_dir))
 
 
 def yearly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicators per file year with the year's busiest start station."""
     return U.yearly_kpis(read_monthly_trips(spark, data_dir))
 
 
 def off_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: trips, and those starting before or after the file's month or without a start."""
     return Q.off_period_trips(read_monthly_trips(spark, data_dir))
 
 
 def repeated_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source lines present in more than one row, with their number of copies."""
     return Q.repeated_trip_lines(read_trip_rows(spark, data_dir))
 
 
 def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids carrying two or more spellings within a month, per side."""
     return Q.station_name_variants(read_monthly_trips(spark, data_dir))
 
 
 def trip_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows, extra copies and the count of each kind of defect."""
     return Q.trip_row_validation(read_trip_rows(spark, data_dir))
 
 
@@ -147,12 +171,14 @@ def distinct_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period, year and month derived from every distinct source file name."""
     files = read_trip_rows(spark, data_dir).select("source_file").distinct()
     period, year, month = N.period_from_filename(F.col("source_file"))
     return files.select("source_file", period.alias("period"), year.alias("year"), month.alias("month"))
 
 
 def date_partition_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog partition date and values of every data month."""
     periods = read_monthly_trips(spark, data_dir).select("period").distinct()
     day1, y, m, d = N.partition_date_values(F.col("period"))
     return periods.select(
@@ -170,6 +196,7 @@ def discover_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percent_to_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender and slot percentages of each month as fractions in 0-1."""
     scalars = K.scalar_indicators(K.with_measures(read_monthly_trips(spark, data_dir)))
     return scalars.select(
         "period",
@@ -181,10 +208,12 @@ def percent_to_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top3_known_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent ages other than 0 per month."""
     return R.known_ages(K.kpi_lists(enriched_monthly(spark, data_dir), ["age_share"]))
 
 
 def top3_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First three bikes, start and end stations per month, without counts."""
     lists = K.kpi_lists(
         read_monthly_trips(spark, data_dir), ["top_used_bikes", "top_start_stations", "top_end_stations"], k=3
     )
@@ -192,10 +221,12 @@ def top3_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide summary row per month, as in the yearly summary table."""
     return R.report_summary(monthly_kpis(spark, data_dir))
 
 
 def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail-table rows: full age list and top bikes and stations per month, ranked."""
     enriched = enriched_monthly(spark, data_dir)
     return R.ranked_details(
         K.age_share(enriched),
@@ -206,35 +237,43 @@ def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary rows with their position in their year and the year's month count."""
     return R.report_by_year(report_summary(spark, data_dir))
 
 
 def encode_kpi_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly records' lists as bracketed text."""
     return X.encode_kpi_lists(monthly_kpis(spark, data_dir))
 
 
 def decode_kpi_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bracketed list text decoded back into typed lists."""
     return X.decode_kpi_lists(encode_kpi_lists(spark, data_dir))
 
 
 def approx_top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten busiest start station ids per month, from mergeable sketches."""
     top = A.approx_top_keys(read_monthly_trips(spark, data_dir), "start_station_id")
     return top.select("period", "start_station_id", "est_trips")
 
 
 def approx_top_used_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten most used bikes per month, from mergeable sketches."""
     return A.approx_top_keys(read_monthly_trips(spark, data_dir), "bikeid").select("period", "bikeid", "est_trips")
 
 
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip rows parsed from ``trip_lines``."""
     return C.scan_raw_csv(read_table(spark, data_dir, "trip_lines"))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trip_lines`` lines without exactly 15 fields, set aside with their text."""
     return C.quarantine_bad_lines(read_table(spark, data_dir, "trip_lines"))
 
 
 def scan_zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip rows from the monthly members of the zipped exports."""
     return Z.scan_zip_archives(read_table(spark, data_dir, "archives"))
 
 

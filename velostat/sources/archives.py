@@ -150,6 +150,7 @@ def archive_member_lines(archives: DataFrame) -> DataFrame:
 
 
 def classify_member_lines(archives: DataFrame) -> DataFrame:
+    """Member lines of the archives, classified like ``trip_lines``."""
     lines = archive_member_lines(archives).withColumn(
         "member_base", F.substring_index(F.col("member_name"), "/", -1)
     )

@@ -67,6 +67,7 @@ def registered_specs(spark: SparkSession, table: str) -> DataFrame:
 
 
 def partition_location(spark: SparkSession, table: str, year: int, month: int, day: int) -> str:
+    """The folder the catalog holds for one partition spec."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({_spec(year, month, day)})").collect()
     for r in rows:
         if r["col_name"] == "Location":

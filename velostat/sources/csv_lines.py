@@ -40,6 +40,7 @@ US_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z
 
 
 def strip_carriage_return(line: Column) -> Column:
+    """The line without one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")
 
 
@@ -49,6 +50,7 @@ def field_texts(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field's text without its enclosing quotes, doubled quotes made single."""
     body = F.regexp_extract(field, QUOTED_PATTERN, 1)
     tail = F.regexp_extract(field, QUOTED_PATTERN, 2)
     return F.when(field.rlike(QUOTED_PATTERN), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(

@@ -61,6 +61,7 @@ def write_kpi_csv(kpis: DataFrame, path: str) -> None:
 
 
 def read_kpi_text(spark: SparkSession, path: str) -> DataFrame:
+    """The KPI file as stored: text year and month, numbers, list text."""
     return spark.read.schema(KPI_TEXT_SCHEMA).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
 
 

@@ -15,6 +15,7 @@ from velostat.functions.names import is_monthly_file, period_of_monthly_file
 
 
 def land_raw_files(trips: DataFrame, raw_root: str) -> None:
+    """Write each monthly file's rows unchanged under its month and name."""
     monthly = trips.where(is_monthly_file("source_file")).withColumn(
         "period", period_of_monthly_file("source_file")
     )

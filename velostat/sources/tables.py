@@ -40,10 +40,12 @@ TRIP_ROWS_SCHEMA = T.StructType(
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named Parquet table under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named Parquet table under ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -38,6 +38,7 @@ def trip_rows_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def trip_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``trip_lines`` Parquet files under ``path`` (a folder or glob) as a stream."""
     reader = spark.readStream.schema(TRIP_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
