@@ -193,3 +193,31 @@ def test_age_counts_add_up_to_monthly_rows(spark, sf001):
     ages = standard.age_share(spark, sf001).groupBy("period").agg(F.sum("trips").alias("n"))
     rows = read_monthly_trips(spark, sf001).groupBy("period").count()
     assert {r.period: r.n for r in ages.collect()} == {r.period: r["count"] for r in rows.collect()}
+
+
+def _half_even(num, den):
+    from fractions import Fraction
+
+    q = Fraction(num, den)
+    floor = q.numerator // q.denominator
+    rest = q - floor
+    if rest > Fraction(1, 2) or (rest == Fraction(1, 2) and floor % 2 == 1):
+        return floor + 1
+    return floor
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(min_value=-(2**62), max_value=2**62), st.integers(min_value=1, max_value=2**31)),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_half_even_ratio_is_exact(spark, pairs):
+    from velostat.functions.numeric import half_even_ratio
+
+    pairs = pairs + [(5, 2), (7, 2), (-5, 2), (-7, 2), (2**60 + 1, 2), (3 * 2**55 + 1, 2)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = [r[0] for r in df.select(half_even_ratio(F.col("n"), F.col("d"))).collect()]
+    assert got == [float(_half_even(n, d)) for n, d in pairs]
