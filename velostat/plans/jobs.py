@@ -266,7 +266,9 @@ def full_refresh(
     published = E.prune_trip_columns(E.enrich_trips(monthly, as_of_year))
     Enr.write_enriched_csv(published, layout.enriched)
     register_month_partitions(spark, layout, table, monthly.select("period").distinct(), registrations, report=False)
-    compute_monthly_kpis(spark, layout.enriched, layout.kpis)
+    # The records equal those of the KPI job over the enriched folder; they are computed from the
+    # columnar source here, so the refresh does not parse the text it has just written.
+    Kf.write_kpi_csv(K.monthly_kpis(E.enrich_trips(monthly, as_of_year)), layout.kpis)
     reports = build_yearly_reports(spark, layout.kpis, layout.reports)
     return reports.drop("position", "months_in_year")
 
