@@ -25,51 +25,53 @@ def _nth(arr: Column, k: int, field: str) -> Column:
     return F.get(arr, k - 1)[field]
 
 
-def fractions(kpis: DataFrame) -> DataFrame:
-    """Gender and slot percentages of the monthly records as fractions in 0-1."""
-    return kpis.select(
-        "period",
+def _share_columns() -> list[Column]:
+    return [
         (F.col("gender_share.male") / 100).alias("male_share"),
         (F.col("gender_share.female") / 100).alias("female_share"),
         (F.col("gender_share.other") / 100).alias("other_share"),
-        *[(_nth(F.col("time_slots"), i, "pct") / 100).alias(f"slot_{i}_share") for i in SLOTS],
-    )
+    ]
+
+
+def _slot_columns() -> list[Column]:
+    return [(_nth(F.col("time_slots"), i, "pct") / 100).alias(f"slot_{i}_share") for i in SLOTS]
+
+
+def _known_age_columns() -> list[Column]:
+    known = F.filter(F.col("age_share"), lambda e: e["age"] != 0)
+    return [_nth(known, k, "age").alias(f"age_{k}") for k in range(1, TOP_N + 1)]
+
+
+def _leader_columns() -> list[Column]:
+    ranks = range(1, TOP_N + 1)
+    return [
+        *[_nth(F.col("top_used_bikes"), k, "bikeid").alias(f"bike_{k}") for k in ranks],
+        *[_nth(F.col("top_start_stations"), k, "name").alias(f"start_station_{k}") for k in ranks],
+        *[_nth(F.col("top_end_stations"), k, "name").alias(f"end_station_{k}") for k in ranks],
+    ]
 
 
 def leaders(kpis: DataFrame) -> DataFrame:
     """First three bikes, start and end station names per month, without counts."""
-    return kpis.select(
-        "period",
-        *[_nth(F.col("top_used_bikes"), k, "bikeid").alias(f"bike_{k}") for k in range(1, TOP_N + 1)],
-        *[_nth(F.col("top_start_stations"), k, "name").alias(f"start_station_{k}") for k in range(1, TOP_N + 1)],
-        *[_nth(F.col("top_end_stations"), k, "name").alias(f"end_station_{k}") for k in range(1, TOP_N + 1)],
-    )
+    return kpis.select("period", *_leader_columns())
 
 
 def known_ages(kpis: DataFrame) -> DataFrame:
     """The three most frequent ages other than 0 (unknown) per month."""
-    known = F.filter(F.col("age_share"), lambda e: e["age"] != 0)
-    return kpis.select(
-        "period", *[_nth(known, k, "age").alias(f"age_{k}") for k in range(1, TOP_N + 1)]
-    )
+    return kpis.select("period", *_known_age_columns())
 
 
 def report_summary(kpis: DataFrame) -> DataFrame:
     """One wide row per month, as laid out in the yearly summary sheet."""
-    known = F.filter(F.col("age_share"), lambda e: e["age"] != 0)
     return kpis.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         "avg_trip_duration",
         "avg_trip_distance",
-        (F.col("gender_share.male") / 100).alias("male_share"),
-        (F.col("gender_share.female") / 100).alias("female_share"),
-        (F.col("gender_share.other") / 100).alias("other_share"),
-        *[_nth(known, k, "age").alias(f"age_{k}") for k in range(1, TOP_N + 1)],
-        *[_nth(F.col("top_used_bikes"), k, "bikeid").alias(f"bike_{k}") for k in range(1, TOP_N + 1)],
-        *[_nth(F.col("top_start_stations"), k, "name").alias(f"start_station_{k}") for k in range(1, TOP_N + 1)],
-        *[_nth(F.col("top_end_stations"), k, "name").alias(f"end_station_{k}") for k in range(1, TOP_N + 1)],
-        *[(_nth(F.col("time_slots"), i, "pct") / 100).alias(f"slot_{i}_share") for i in SLOTS],
+        *_share_columns(),
+        *_known_age_columns(),
+        *_leader_columns(),
+        *_slot_columns(),
     )
 
 
