@@ -250,7 +250,7 @@ def kpi_lists(trips: DataFrame, names: list[str], k: int = TOP_K) -> DataFrame:
 _GROUP_COLUMNS = ["age", "bikeid", "start_station_id", "start_station_name", "end_station_id", "end_station_name"]
 
 
-def kpi_groups(enriched: DataFrame) -> DataFrame:
+def kpi_groups(enriched: DataFrame, with_month: bool = True) -> DataFrame:
     """All per-month partial results in one pass: ``part`` tells which one a row is.
 
     One scan feeds five grouping sets - the month, (month, age), (month, bike),
@@ -261,14 +261,15 @@ def kpi_groups(enriched: DataFrame) -> DataFrame:
     keys, not by the trips.
     """
     sets = [
-        ["period"],
+        *([["period"]] if with_month else []),
         ["period", "age"],
         ["period", "bikeid"],
         ["period", "start_station_id", "start_station_name"],
         ["period", "end_station_id", "end_station_name"],
     ]
+    sums = indicator_sums() if with_month else [F.count(F.lit(1)).alias("trips")]
     grouped = enriched.groupingSets(sets, "period", *_GROUP_COLUMNS).agg(
-        *indicator_sums(),
+        *sums,
         F.grouping("age").alias("_g_age"),
         F.grouping("bikeid").alias("_g_bike"),
         F.grouping("start_station_id").alias("_g_start"),
@@ -284,7 +285,7 @@ def kpi_groups(enriched: DataFrame) -> DataFrame:
     return grouped.withColumn("part", part).drop("_g_age", "_g_bike", "_g_start", "_g_end")
 
 
-def _one_pass_parts(enriched: DataFrame, k: int) -> DataFrame:
+def _one_pass_parts(enriched: DataFrame, k: int, with_month: bool = True) -> DataFrame:
     """Scalar sums and the four lists per period, from one scan, as one chain of steps.
 
     The grouping-sets rows are merged per (period, part, key) - which sums a
@@ -292,7 +293,8 @@ def _one_pass_parts(enriched: DataFrame, k: int) -> DataFrame:
     (period, part), and gathered per period by a single aggregate.  Nothing
     branches, so the source is read once and nothing is materialised.
     """
-    groups = kpi_groups(enriched)
+    groups = kpi_groups(enriched, with_month)
+    sum_columns = SUM_COLUMNS if with_month else ["trips"]
     part = F.col("part")
     key = (
         F.when(part == "age", F.col("age"))
@@ -301,9 +303,9 @@ def _one_pass_parts(enriched: DataFrame, k: int) -> DataFrame:
         .when(part == "end", F.col("end_station_id"))
     )
     name = F.when(part == "start", F.col("start_station_name")).when(part == "end", F.col("end_station_name"))
-    merged = groups.select("period", "part", key.alias("key"), name.alias("name"), *SUM_COLUMNS).groupBy(
+    merged = groups.select("period", "part", key.alias("key"), name.alias("name"), *sum_columns).groupBy(
         "period", "part", "key"
-    ).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS], F.min("name").alias("name"))
+    ).agg(*[F.sum(c).alias(c) for c in sum_columns], F.min("name").alias("name"))
     order = Window.partitionBy("period", "part").orderBy(F.col("trips").desc(), F.col("key").asc_nulls_last())
     ranked = merged.withColumn("rank", F.row_number().over(order).cast("int")).where(
         part.isin("month", "age") | (F.col("rank") <= k)
@@ -313,8 +315,9 @@ def _one_pass_parts(enriched: DataFrame, k: int) -> DataFrame:
         picked = F.collect_list(F.when(part == which, F.struct("rank", *[F.col(src) for src in set(fields.values())])))
         return F.transform(F.sort_array(picked), lambda e: F.struct(*[e[src].alias(dst) for dst, src in fields.items()]))
 
+    month_sums = [F.max(F.when(part == "month", F.col(c))).alias(c) for c in SUM_COLUMNS] if with_month else []
     return ranked.groupBy("period").agg(
-        *[F.max(F.when(part == "month", F.col(c))).alias(c) for c in SUM_COLUMNS],
+        *month_sums,
         gathered("age", {"age": "key", "trips": "trips"}).alias("age_share"),
         gathered("bike", {"bikeid": "key", "trips": "trips"}).alias("top_used_bikes"),
         gathered("start", {"name": "name", "trips": "trips"}).alias("top_start_stations"),
@@ -348,17 +351,17 @@ def monthly_kpis(enriched: DataFrame, k: int = TOP_K, one_pass: bool = False) ->
 
     Two plans give the same records:
 
-    * by parts (default, for columnar sources): each part is its own keyed
-      aggregate over only the columns it needs, so the scans read nearly
-      disjoint column sets and no enrichment runs where it is not used;
+    * default, for columnar sources: the scalar sums come from one aggregate
+      and the four ranked lists from one narrow grouping-sets chain with a
+      single row count (``_one_pass_parts(..., with_month=False)``); the two
+      scans read nearly disjoint column sets;
     * ``one_pass`` (for sources that are costly to read - CSV text, zipped
-      exports, the enriched CSV folder): every part comes from one scan through
-      grouping sets (``kpi_groups``) and one chain of small aggregates, so the
-      source is parsed once, not once per part.
+      exports, the enriched CSV folder): the scalar sums join the grouping
+      sets too, so the source is parsed once, not once per part.
+
+    The per-month results are small and are joined on ``period``.
     """
     if one_pass:
         return _record(_one_pass_parts(enriched, k).withColumns(finished_indicators()))
-    joined = scalar_indicators(enriched)
-    for name in LIST_TYPES:
-        joined = joined.join(_list_part(enriched, name, k), "period", "left")
-    return _record(joined)
+    lists = _one_pass_parts(enriched, k, with_month=False)
+    return _record(scalar_indicators(enriched).join(lists, "period", "left"))
