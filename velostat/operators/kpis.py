@@ -285,13 +285,14 @@ def kpi_groups(enriched: DataFrame, with_month: bool = True) -> DataFrame:
     return grouped.withColumn("part", part).drop("_g_age", "_g_bike", "_g_start", "_g_end")
 
 
-def _one_pass_parts(enriched: DataFrame, k: int, with_month: bool = True) -> DataFrame:
-    """Scalar sums and the four lists per period, from one scan, as one chain of steps.
-
-    The grouping-sets rows are merged per (period, part, key) - which sums a
-    station's spellings and keeps its smallest name - ranked within
-    (period, part), and gathered per period by a single aggregate.  Nothing
-    branches, so the source is read once and nothing is materialised.
+def ranked_parts(enriched: DataFrame, k: int = TOP_K, with_month: bool = True) -> DataFrame:
+    """Ranked per-month rows of every list from one scan: (period, part, key, name, rank, sums).
+
+    ``part`` is ``age``, ``bike``, ``start`` or ``end`` (and ``month`` for the
+    scalar sums when ``with_month``).  The grouping-sets rows are merged per
+    (period, part, key) - which sums a station's spellings and keeps its
+    smallest name - and ranked within (period, part) by trips, then key with
+    NULL last; bikes and stations keep their first ``k`` ranks, ages all.
     """
     groups = kpi_groups(enriched, with_month)
     sum_columns = SUM_COLUMNS if with_month else ["trips"]
@@ -307,10 +308,21 @@ def _one_pass_parts(enriched: DataFrame, k: int, with_month: bool = True) -> Dat
         "period", "part", "key"
     ).agg(*[F.sum(c).alias(c) for c in sum_columns], F.min("name").alias("name"))
     order = Window.partitionBy("period", "part").orderBy(F.col("trips").desc(), F.col("key").asc_nulls_last())
-    ranked = merged.withColumn("rank", F.row_number().over(order).cast("int")).where(
+    return merged.withColumn("rank", F.row_number().over(order).cast("int")).where(
         part.isin("month", "age") | (F.col("rank") <= k)
     )
 
+
+def _one_pass_parts(enriched: DataFrame, k: int, with_month: bool = True) -> DataFrame:
+    """Scalar sums and the four lists per period, from one scan, as one chain of steps.
+
+    The ranked rows of ``ranked_parts`` are gathered per period by a single
+    aggregate.  Nothing branches, so the source is read once and nothing is
+    materialised.
+    """
+    ranked = ranked_parts(enriched, k, with_month)
+    part = F.col("part")
+
     def gathered(which: str, fields: dict[str, str]) -> Column:
         picked = F.collect_list(F.when(part == which, F.struct("rank", *[F.col(src) for src in set(fields.values())])))
         return F.transform(F.sort_array(picked), lambda e: F.struct(*[e[src].alias(dst) for dst, src in fields.items()]))

@@ -122,30 +122,21 @@ def report_by_year(summary: DataFrame) -> DataFrame:
     )
 
 
-def ranked_details(age_rows: DataFrame, bike_rows: DataFrame, start_rows: DataFrame, end_rows: DataFrame) -> DataFrame:
-    """The detail rows straight from ranked per-period counts (no intermediate lists).
-
-    Inputs are the ranked rows of ``age_share``, ``top_used_bikes``,
-    ``top_start_stations`` and ``top_end_stations``.
-    """
+def details_from_ranked_parts(ranked: DataFrame) -> DataFrame:
+    """The detail rows from ``kpis.ranked_parts`` (lists only): one scan for all four tables."""
+    part = F.col("part")
     none_int, none_str = F.lit(None).cast("int"), F.lit(None).cast("string")
-    parts = [
-        (age_rows, "age", F.col("age"), none_int, none_str),
-        (bike_rows, "bike", none_int, F.col("bikeid"), none_str),
-        (start_rows, "start_station", none_int, none_int, F.col("name")),
-        (end_rows, "end_station", none_int, none_int, F.col("name")),
-    ]
-    out = None
-    for rows, detail, age, bike, name in parts:
-        frame = rows.select(
-            period_year("period").alias("year"),
-            period_month("period").alias("month"),
-            F.lit(detail).alias("detail"),
-            F.col("rank").cast("int").alias("rank"),
-            age.alias("age"),
-            bike.alias("bikeid"),
-            name.alias("station_name"),
-            F.col("trips").cast("long").alias("trips"),
-        )
-        out = frame if out is None else out.unionByName(frame)
-    return out
+    detail = (
+        F.when(part == "age", "age").when(part == "bike", "bike").when(part == "start", "start_station")
+        .otherwise("end_station")
+    )
+    return ranked.where(part != "month").select(
+        period_year("period").alias("year"),
+        period_month("period").alias("month"),
+        detail.alias("detail"),
+        F.col("rank").cast("int").alias("rank"),
+        F.when(part == "age", F.col("key")).otherwise(none_int).alias("age"),
+        F.when(part == "bike", F.col("key")).otherwise(none_int).alias("bikeid"),
+        F.when(part.isin("start", "end"), F.col("name")).otherwise(none_str).alias("station_name"),
+        F.col("trips").cast("long").alias("trips"),
+    )

@@ -227,13 +227,7 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail-table rows: full age list and top bikes and stations per month, ranked."""
-    enriched = enriched_monthly(spark, data_dir)
-    return R.ranked_details(
-        K.age_share(enriched),
-        K.top_used_bikes(enriched),
-        K.top_start_stations(enriched),
-        K.top_end_stations(enriched),
-    )
+    return R.details_from_ranked_parts(K.ranked_parts(enriched_monthly(spark, data_dir), with_month=False))
 
 
 def report_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
