@@ -158,3 +158,19 @@ def test_zip_with_stored_and_nested_members(spark):
         ("exports/201601-city-tripdata.csv", 2, "201601", "Birch, North"),
         ("exports/201601-city-tripdata.csv", 4, "201601", "Birch, North"),
     ]
+
+
+def test_zip_with_two_entries_of_one_name(spark):
+    # an invented export holding the same member name twice, each with its own lines
+    import warnings
+
+    good = "600,2015-12-01 05:55:00,2015-12-01 06:05:00,1,Alder,42.0,-71.0,2,Cedar,42.01,-71.0,{bike},Member,1985,1"
+    buf = io.BytesIO()
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr("201512-city-tripdata.csv", f"{TRIP_HEADER}\n{good.format(bike=1)}\n", compress_type=zipfile.ZIP_DEFLATED)
+            z.writestr("201512-city-tripdata.csv", f"{TRIP_HEADER}\n{good.format(bike=2)}\n", compress_type=zipfile.ZIP_DEFLATED)
+    df = spark.createDataFrame([("twice.zip", buf.getvalue())], "archive_name string, content binary")
+    got = sorted((r.line_no, r.bikeid) for r in Z.scan_zip_archives(df).collect())
+    assert got == [(2, 1), (2, 2)]

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from velostat.sources import csv_lines as C
 
-MEMBER_SLICES_SCHEMA = "archive_name string, member_name string, method int, part int, data binary"
+MEMBER_SLICES_SCHEMA = (
+    "archive_name string, member_index int, member_name string, method int, part int, data binary"
+)
 MEMBER_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
 BATCH_LINES = 8192
 CHUNK_BYTES = 1 << 20
@@ -49,7 +51,7 @@ def _member_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for name, content in zip(batch["archive_name"], batch["content"]):
             view = memoryview(content)
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
+                for index, info in enumerate(archive.infolist()):
                     if info.is_dir() or not _MONTHLY_MEMBER.fullmatch(_base_name(info.filename)):
                         continue
                     if info.compress_type not in (_STORED, _DEFLATED) or info.flag_bits & 0x1:
@@ -61,6 +63,7 @@ def _member_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield pd.DataFrame(
                             {
                                 "archive_name": [name],
+                                "member_index": [index],
                                 "member_name": [info.filename],
                                 "method": [info.compress_type],
                                 "part": [part],
@@ -90,15 +93,16 @@ class _Inflater:
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stream (archive, member, line_no, line) for every line of every member.
 
-    Input rows arrive sorted by (archive, member, part), so one inflater and
-    one line counter carry over from part to part of the same member.
+    Input rows arrive sorted by (archive, member index, part), so one inflater
+    and one line counter carry over from part to part of the same member; the
+    index keeps two entries of the same name apart.
     """
     out: dict[str, list] = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
     state = {"key": None, "inflater": None, "number": 0, "pending": b""}
 
     def emit(raw: bytes) -> None:
         state["number"] += 1
-        archive, member = state["key"]
+        archive, _, member = state["key"]
         out["archive_name"].append(archive)
         out["member_name"].append(member)
         out["line_no"].append(state["number"])
@@ -125,12 +129,12 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return frame
 
     for batch in batches:
-        for archive, member, method, data in zip(
-            batch["archive_name"], batch["member_name"], batch["method"], batch["data"]
+        for archive, index, member, method, data in zip(
+            batch["archive_name"], batch["member_index"], batch["member_name"], batch["method"], batch["data"]
         ):
-            if state["key"] != (archive, member):
+            if state["key"] != (archive, index, member):
                 close_member()
-                state.update(key=(archive, member), inflater=_Inflater(int(method)))
+                state.update(key=(archive, index, member), inflater=_Inflater(int(method)))
             for chunk in state["inflater"].feed(data):
                 take(chunk)
                 if len(out["line"]) >= BATCH_LINES:
@@ -143,8 +147,8 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def archive_member_lines(archives: DataFrame) -> DataFrame:
     """One row per text line of each monthly CSV member of each archive."""
     slices = archives.select("archive_name", "content").mapInPandas(_member_slices, MEMBER_SLICES_SCHEMA)
-    spread = slices.repartition("archive_name", "member_name").sortWithinPartitions(
-        "archive_name", "member_name", "part"
+    spread = slices.repartition("archive_name", "member_index").sortWithinPartitions(
+        "archive_name", "member_index", "part"
     )
     return spread.mapInPandas(_member_lines, MEMBER_LINES_SCHEMA)
 
