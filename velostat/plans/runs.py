@@ -3,7 +3,7 @@
 Each function takes a SparkSession and the folder holding the Parquet tables,
 runs a job (or a short sequence of jobs) writing into a new folder under the
 session's shared checkpoint directory, and returns what the outputs hold when
-read back.  Rider ages use 2021 as the reference year.
+read back.  Rider ages are computed as of 2021.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Indicators and row-level views over the landed trip tables.
 
 Each function takes a SparkSession and the folder holding the Parquet tables
-and returns a lazy DataFrame; nothing runs until the caller acts on it.
-Indicators use ``as_of_year`` for rider ages (default 2021, the reference year
-of the published reports).
+and returns a DataFrame.  All are lazy except the approximate top keys, which
+first materialise their small per-month sketches.  Rider ages are computed as
+of ``as_of_year`` (default 2021).
 """
 
 from __future__ import annotations
