@@ -26,7 +26,7 @@ MAX_REPEATED = 20  # percent of the words
 # Rules: a property, the limit up to which it votes clean (none: never), and the limit from which it votes junk.
 RULES = {
     "symbols_per_word": (None, 0.3),
-    "non_letter_share": (0.06, 0.12),
+    "mark_share": (0.06, 0.12),
     "duplicate_line_share": (None, 0.3),
     "repeated_word_share": (0.02, 0.2),
     "capital_share": (None, 0.4),
@@ -76,7 +76,7 @@ def measured(docs: DataFrame, text_col: str) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).alias("n_capitals"),
-        F.length(F.regexp_replace("text", r"[\p{L}\x20\x09-\x0D]+", "")).alias("n_non_letters"),
+        F.length(F.regexp_replace("text", r"[\p{L}\p{M}\p{N}\x20\x09-\x0D]+", "")).alias("n_marks"),
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
         with_word.alias("word_lines"),
         F.when(F.size("words") > WINDOW, hashed).otherwise(F.array().cast("array<bigint>")).alias("grams"),
@@ -97,7 +97,7 @@ def votes() -> Column:
     expected_vocabulary = F.least(n, 4 * F.sqrt(n))  # distinct words that prose of this length has at least
     properties = {
         "symbols_per_word": F.col("n_symbols") / n,
-        "non_letter_share": F.col("n_non_letters") / chars,
+        "mark_share": F.col("n_marks") / chars,
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_word_lines"), F.lit(1)),
         "repeated_word_share": F.col("n_repeat_words") / n,
         "capital_share": F.col("n_capitals") / chars,
