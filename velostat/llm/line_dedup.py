@@ -68,7 +68,7 @@ def dropped_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
     different texts are different documents.  A null id is an id like any other.
     """
     hashes = written(line_hashes(docs, text_col, min_length), "line-hashes")
-    shared = shared_lines(hashes, min_documents)
+    shared = written(shared_lines(hashes, min_documents), "shared-lines")
     return (
         hashes.join(shared, KEY, "left_semi")
         .groupBy(*DOC)
