@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from velostat.llm.files import new_file, opened
 from velostat.llm.texts import written
-from velostat.llm.tokens import Encoder
+from velostat.llm.tokens import encoder
 from velostat.session import fresh_folder
 
 WIDTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15]  # by selector
@@ -155,14 +155,14 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         path = f"{folder}/ids-{part:06d}.s8b"
-        encoder, end = Encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         with new_file(path) as out:
             writer, ids = Writer(out), 0
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    coded = encoder.encode(text.as_py()) + end
-                    writer.add(doc_id, coded)
-                    ids += len(coded) // 4
+                texts = encoder(tokenizer_file).encode_all(text.as_py() for text in batch.column(1))
+                for doc_id, coded in zip(batch.column(0).to_pylist(), texts):
+                    writer.add(doc_id, coded + end)
+                    ids += len(coded) // 4 + 1
             writer.close()
         yield pa.RecordBatch.from_pydict(
             {"part": [part], "path": [path], "documents": [len(writer.documents)], "ids": [ids]}

@@ -1,14 +1,17 @@
 """Token ids of texts from a public tokenizer file, as little-endian unsigned 32-bit numbers.
 
-Neither vocabulary lets a token reach over the start of a run of white space,
-so a text is split there and every distinct piece is encoded once.
+Neither vocabulary lets a token reach over the start of a run of white space, or
+from a letter to a punctuation mark, so a text is split there and every distinct
+piece is encoded once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,12 @@ from pyspark.sql import DataFrame
 
 # White space as Unicode and the vocabularies' own patterns define it.
 SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-REMEMBERED = 300_000  # pieces; they are forgotten together when there are more
+# Some letters and marks between which both vocabularies always cut; an apostrophe starts a token with what follows it.
+LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"!-/:-@\[-`{-~"
+PIECE = re.compile(f"[{SPACE}]*(?:[{LETTERS}]+(?![^{SPACE}{MARKS}])|[^{SPACE}]+)|[{SPACE}]+")
+REMEMBERED = 750_000  # pieces in a generation; those not met for a whole generation are forgotten
 LONGEST_REMEMBERED = 40  # characters
+TOGETHER = 1 << 22  # characters of text that are encoded in one go
 
 
 class Encoder:
@@ -31,21 +37,43 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        pieces = PIECE.findall(text or "")
-        new = [p for p in set(pieces) if p not in self.known]
-        if new:
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((p, np.array(c.ids, "<u4").tobytes()) for p, c in zip(new, coded))
-        ids = b"".join(map(self.known.__getitem__, pieces))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; null is an empty text."""
+        pieces = [PIECE.findall(text or "") for text in texts]
+        unseen = set().union(*pieces).difference(self.known)
+        for piece in unseen.intersection(self.older):
+            self.known[piece] = self.older[piece]
+        new = [piece for piece in unseen if piece not in self.known]
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, [array("I", c.ids).tobytes() for c in coded]))
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
-                self.known.pop(piece, None)
+                del self.known[piece]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
         return ids
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The same for any number of texts, some at a time."""
+        waiting: list[str | None] = []
+        size = 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text or "")
+            if size >= TOGETHER:
+                yield from self.encode(waiting)
+                waiting, size = [], 0
+        yield from self.encode(waiting)
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker process, so that it keeps what it has learnt."""
+    return Encoder(path)
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int, text_col: str = "text") -> DataFrame:
     """The documents' ids, each document ended by ``end_id`` and cut into pieces of at most ``max_tokens``.
@@ -58,11 +86,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            texts = encoder(tokenizer_file).encode_all(text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     part = ids[at : at + 4 * max_tokens]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
