@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def located(uri: str) -> tuple[fs.FileSystem, str]:
@@ -37,3 +38,8 @@ def opened(uri: str):
     """A complete file for reading at any offset."""
     system, path = located(uri)
     return system.open_input_file(path)
+
+
+def one_each(files: DataFrame) -> DataFrame:
+    """The table of files with about one ``path`` in each partition, however short the table is."""
+    return files.repartitionByRange(max(1, files.count()), "path")

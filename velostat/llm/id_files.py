@@ -23,13 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostat.llm.files import new_file, opened
+from velostat.llm.files import new_file, one_each, opened
 from velostat.llm.texts import written
 from velostat.llm.tokens import encoder
 from velostat.session import fresh_folder
 
 WIDTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15]  # by selector
 COUNTS = np.array([60 // w for w in WIDTHS])
+SELECTORS = np.repeat(np.arange(len(WIDTHS), dtype=np.uint8), np.diff([0, *[1 << w for w in WIDTHS]]))  # by id
 ESCAPE = (1 << WIDTHS[-1]) - 1
 BLOCK_IDS = 1 << 18
 MAGIC = int.from_bytes(b"ids-s8b1", "little")
@@ -38,8 +39,7 @@ NO_ID = -(1 << 63)
 
 def longest_fits(ids: np.ndarray) -> np.ndarray:
     """For each position the selector of the most ids that fit into one word from there on."""
-    widest = np.searchsorted(1 << np.array(WIDTHS), ids, side="right").astype(np.uint8)
-    spans = {1: np.concatenate([widest, np.zeros(COUNTS[0], np.uint8)])}  # widest of the next 1, 2, 4, ... ids
+    spans = {1: np.concatenate([SELECTORS[ids], np.zeros(COUNTS[0], np.uint8)])}  # widest of the next 1, 2, 4, ... ids
     while max(spans) * 2 <= COUNTS[0]:
         n = max(spans)
         spans[2 * n] = np.maximum(spans[n][:-n], spans[n][n:])
@@ -195,8 +195,7 @@ def read_id_files(files: DataFrame) -> DataFrame:
                 names = ["doc_id", "start", "n_tokens", "ids_crc32"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
-    each = placed.select("path", "start").repartition("path")
-    return each.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return one_each(placed.select("path", "start")).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostat.llm.files import new_file, opened
+from velostat.llm.files import new_file, one_each, opened
 from velostat.llm.texts import written
 from velostat.session import fresh_folder
 
@@ -181,7 +181,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         records += 1
                 yield pa.RecordBatch.from_pydict({"path": [path], "records": [records]})
 
-    return written(archives.select("path").repartition("path").mapInArrow(normalise, FILES), "normalised-archives")
+    return written(one_each(archives.select("path")).mapInArrow(normalise, FILES), "normalised-archives")
 
 
 def read_member(source, offset: int, length: int) -> tuple[dict[str, str], bytes]:
@@ -232,7 +232,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     numbers = {"page_id", "payload_bytes", "refers_to"}
     names = [field.split()[0] for field in schema.split(", ")]
     shape = pa.schema([(name, pa.int64() if name in numbers else pa.string()) for name in names])
-    return archives.select("path").repartition("path").mapInArrow(read, schema)
+    return one_each(archives.select("path")).mapInArrow(read, schema)
 
 
 def archived(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
