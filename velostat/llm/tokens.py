@@ -22,9 +22,9 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 # Some letters and marks between which both vocabularies always cut; an apostrophe starts a token with what follows it.
 LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"!-/:-@\[-`{-~"
 PIECE = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?![^{SPACE}{MARKS}])|[^{SPACE}]++)|[{SPACE}]++")
-REMEMBERED = 750_000  # pieces in a generation; those not met for a whole generation are forgotten
+REMEMBERED = 600_000  # pieces in a generation; those not met for a whole generation are forgotten
 LONGEST_REMEMBERED = 40  # characters
-TOGETHER = 1 << 22  # characters of text that are encoded in one go
+TOGETHER = 1 << 21  # characters of text that are encoded in one go
 
 
 class Encoder:
