@@ -1,4 +1,4 @@
-"""Row comparison helpers for the entry-point tests."""
+"""Comparing rows of Spark with those of another computation."""
 
 import math
 

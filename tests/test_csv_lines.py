@@ -8,7 +8,7 @@ import zipfile
 
 import pytest
 
-from conftest import assert_same_rows, normalise
+from row_checks import assert_same_rows, normalise
 from velostat.sources import archives as Z
 from velostat.sources import csv_lines as C
 from velostat.sources.tables import TRIP_FIELDS, TRIP_HEADER

@@ -149,7 +149,7 @@ def test_bad_coordinates_give_null(spark):
 
 
 def test_kpi_plans_agree(spark, sf001, odd_dir):
-    from conftest import assert_same_rows, normalise
+    from row_checks import assert_same_rows, normalise
     from velostat.sources.tables import read_monthly_trips
 
     for folder in (sf001, odd_dir):
@@ -160,7 +160,7 @@ def test_kpi_plans_agree(spark, sf001, odd_dir):
 
 
 def test_partitioning_does_not_change_records(spark, sf001):
-    from conftest import assert_same_rows, normalise
+    from row_checks import assert_same_rows, normalise
     from velostat.sources.tables import read_monthly_trips
 
     enriched = E.enrich_trips(read_monthly_trips(spark, sf001), 2021)
@@ -171,7 +171,7 @@ def test_partitioning_does_not_change_records(spark, sf001):
 
 @pytest.mark.parametrize("name", ["monthly_kpis_from_raw_lines", "monthly_kpis_from_archives"])
 def test_records_from_text_sources_equal_per_part_plan(spark, sf001, name):
-    from conftest import assert_same_rows, normalise
+    from row_checks import assert_same_rows, normalise
     from velostat.plans import standard
     from velostat.sources import archives as Z
     from velostat.sources.tables import read_table

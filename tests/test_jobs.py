@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, normalise
+from row_checks import assert_same_rows, normalise
 from velostat.operators import enrich as E
 from velostat.operators import kpis as K
 from velostat.plans import jobs as J

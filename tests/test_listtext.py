@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import normalise
+from row_checks import normalise
 from velostat.operators.kpi_text import decode_kpi_lists, encode_kpi_lists
 from velostat.plans import standard
 

@@ -40,3 +40,7 @@ def test_plan_shape_does_not_grow_with_months(spark, sf001):
         return {n: len(re.findall(rf"\b{n}\b", plan)) for n in ("Scan parquet", "Exchange", "Window", "HashAggregate")}
 
     assert shape(one) == shape(every)
+
+
+def test_rankings_are_cut_before_the_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in _plan(standard.monthly_kpis(spark, sf001))

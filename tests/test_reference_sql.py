@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import assert_same_rows, normalise
+from row_checks import assert_same_rows, normalise
 from velostat.plans import reference_sql as SQL
 from velostat.plans import runs, standard
 
@@ -40,8 +40,11 @@ CASES = [
     ("top3_known_ages", SQL.TOP_THREE_KNOWN_AGES),
     ("top3_leaders", SQL.TOP_THREE_LEADERS),
     ("report_summary", SQL.MONTHLY_SUMMARY_ROWS),
-    ("report_by_year", SQL.SUMMARY_ROWS_BY_YEAR),
     ("report_details", SQL.DETAIL_ROWS),
+    ("rider_type_share", SQL.RIDER_TYPES_BY_MONTH),
+    ("duration_percentiles", SQL.DURATION_QUANTILES_BY_MONTH),
+    ("station_flows", SQL.TRIPS_PER_ROUTE),
+    ("station_hour_balance", SQL.BIKES_IN_AND_OUT_PER_HOUR),
 ]
 
 JOB_CASES = [
@@ -53,6 +56,7 @@ JOB_CASES = [
     ("upsert_month_kpis", SQL.MONTHLY_KPI_RECORDS),
     ("scan_kpi_csv", SQL.MONTHLY_KPI_RECORDS),
     ("decode_kpi_lists", SQL.MONTHLY_KPI_LISTS),
+    ("report_by_year", SQL.SUMMARY_ROWS_BY_YEAR),
     ("build_yearly_reports", SQL.SUMMARY_ROWS_BY_YEAR),
     ("full_refresh", SQL.MONTHLY_SUMMARY_ROWS),
     ("land_raw_files", SQL.LANDED_ROWS_PER_FILE),
@@ -87,7 +91,7 @@ def test_query_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(got, ref)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:10] + CASES[17:28], ids=[c[0] for c in CASES[:10] + CASES[17:28]])
+@pytest.mark.parametrize("name,sql", CASES[:10] + CASES[17:28] + CASES[-4:], ids=[c[0] for c in CASES[:10] + CASES[17:28] + CASES[-4:]])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
     df = getattr(standard, name)(spark, odd_dir)
     got = [normalise(r) for r in df.collect()]

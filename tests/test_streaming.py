@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, normalise
+from row_checks import assert_same_rows, normalise
 from velostat.plans import standard
 from velostat.session import fresh_folder
 from velostat.sources import csv_lines as C

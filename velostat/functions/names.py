@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # Monthly trip file names: six digits, a dash, lower-case letters, a dash,
 # lower-case letters and ".csv".  ``\z`` anchors at the very end of the text.
-MONTHLY_FILE_PATTERN = r"^[0-9]{6}-[a-z]+-[a-z]+\.csv\z"
+MONTHLY_FILE = r"[0-9]{6}-[a-z]+-[a-z]+\.csv"
+MONTHLY_FILE_PATTERN = rf"^{MONTHLY_FILE}\z"
 
 
 def _col(c: Column | str) -> Column:

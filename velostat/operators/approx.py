@@ -12,7 +12,7 @@ sketch entry is ignored) and competes for the ten places like any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.functions.numeric import rank_in_group
@@ -25,9 +25,8 @@ def approx_top_keys(trips: DataFrame, key_col: str, k: int = 10, max_tracked: in
     """At most ``k`` rows (period, key, est_trips) per period, ranked by estimate then key.
 
     A month whose sketch keeps fewer than ``k`` keys (a long tail of rare keys
-    purged from a small sketch) is filled up with its smallest other keys at
-    an estimate of 0: their true counts are below the sketch's error bound.
-    That fill reads only the months that need it; the check runs on the
+    purged from a small sketch) is filled up with its most frequent other keys,
+    counted exactly.  That fill reads only the months that need it; the check runs on the
     per-month sketch results, which are materialised once (one row per month).
     """
     spark = trips.sparkSession
@@ -51,9 +50,10 @@ def approx_top_keys(trips: DataFrame, key_col: str, k: int = 10, max_tracked: in
     short = per_period.where(kept < k).select("period")
     if not short.isEmpty():
         rows = trips.join(short, "period", "left_semi").where(F.col(key_col).isNotNull())
-        others = rows.select("period", key_col).distinct().join(listed, ["period", key_col], "left_anti")
-        ranked_others = others.withColumn("_r", F.row_number().over(Window.partitionBy("period").orderBy(key_col)))
-        fill = ranked_others.where(F.col("_r") <= k).select("period", key_col, F.lit(0).cast("long").alias("est_trips"))
+        counted = rows.groupBy("period", key_col).agg(F.count(F.lit(1)).alias("est_trips"))
+        others = counted.join(listed, ["period", key_col], "left_anti")
+        ranked_others = others.withColumn("_r", rank_in_group("period", "est_trips", key_col))
+        fill = ranked_others.where(F.col("_r") <= k).drop("_r")
         candidates = candidates.unionByName(fill)
     ranked = candidates.withColumn("_rank", rank_in_group("period", "est_trips", key_col))
     return ranked.where(F.col("_rank") <= k).drop("_rank")

@@ -20,10 +20,10 @@ PAIR_LISTS = [
 LIST_COLUMNS = ["gender_share"] + [c for c, *_ in PAIR_LISTS]
 
 
-def encode_kpi_lists(kpis: DataFrame) -> DataFrame:
-    """The six list columns of the monthly records as bracketed text."""
+def encode_kpi_lists(kpis: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The six list columns of the monthly records as bracketed text; ``keep`` names columns passed through."""
     return kpis.select(
-        "period",
+        *(keep or ["period"]),
         L.triple_text(F.col("gender_share"), GENDER_FIELDS).alias("gender_share"),
         *[
             L.pair_list_text(F.col(c), k, v, key_is_string=(kt == "string")).alias(c)

@@ -118,6 +118,31 @@ def gender_share(trips: DataFrame) -> DataFrame:
     )
 
 
+def rider_type_share(trips: DataFrame) -> DataFrame:
+    """Percentages of subscribers, casual customers and other rider types per period; NULL types don't count."""
+    kind = F.col("usertype")
+    sums = trips.groupBy("period").agg(
+        F.count(kind).alias("n"), F.count_if(kind == "Subscriber").alias("s"), F.count_if(kind == "Customer").alias("c")
+    )
+    return sums.select(
+        "period",
+        percent_share(F.col("s"), F.col("n")).alias("subscriber"),
+        percent_share(F.col("c"), F.col("n")).alias("customer"),
+        percent_share(F.col("n") - F.col("s") - F.col("c"), F.col("n")).alias("other"),
+    )
+
+
+def duration_percentiles(trips: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile duration per period, in minutes.
+
+    The aggregate counts trips per distinct duration, so trips are never sorted.
+    """
+    both = trips.groupBy("period").agg(F.percentile("tripduration", [0.5, 0.9]).alias("q"))
+    return both.select(
+        "period", (F.col("q")[0] / 60).alias("median_trip_duration"), (F.col("q")[1] / 60).alias("p90_trip_duration")
+    )
+
+
 def slot_counts(measured: DataFrame) -> DataFrame:
     """Rows flagged in each slot per period."""
     return measured.groupBy("period").agg(*[F.sum(F.col(c).cast("long")).alias(c) for c in SLOT_COLUMNS])
@@ -363,10 +388,9 @@ def monthly_kpis(enriched: DataFrame, k: int = TOP_K, one_pass: bool = False) ->
 
     Two plans give the same records:
 
-    * default, for columnar sources: the scalar sums come from one aggregate
-      and the four ranked lists from one narrow grouping-sets chain with a
-      single row count (``_one_pass_parts(..., with_month=False)``); the two
-      scans read nearly disjoint column sets;
+    * default, for columnar sources: the scalar sums and each ranked list are
+      an aggregate of their own that reads only its columns, and the rankings
+      are cut to their first ranks before and after the shuffle;
     * ``one_pass`` (for sources that are costly to read - CSV text, zipped
       exports, the enriched CSV folder): the scalar sums join the grouping
       sets too, so the source is parsed once, not once per part.
@@ -375,5 +399,5 @@ def monthly_kpis(enriched: DataFrame, k: int = TOP_K, one_pass: bool = False) ->
     """
     if one_pass:
         return _record(_one_pass_parts(enriched, k).withColumns(finished_indicators()))
-    lists = _one_pass_parts(enriched, k, with_month=False)
+    lists = kpi_lists(enriched, list(LIST_TYPES), k)
     return _record(scalar_indicators(enriched).join(lists, "period", "left"))

@@ -16,13 +16,14 @@ Folder layout under a base folder (``Layout``)::
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velostat.functions.names import is_monthly_file
+from velostat.functions.names import MONTHLY_FILE, is_monthly_file
 from velostat.operators import enrich as E
 from velostat.operators import kpis as K
 from velostat.operators import reports as R
@@ -30,7 +31,7 @@ from velostat.session import cut_lineage
 from velostat.sources import catalog as Cat
 from velostat.sources import enriched as Enr
 from velostat.sources import kpi_file as Kf
-from velostat.sources.enriched import CSV_OPTIONS
+from velostat.sources.enriched import TABLE_OPTIONS, one_line_texts, original_texts
 from velostat.sources.tables import monthly_rows
 
 
@@ -67,12 +68,22 @@ class Layout:
 
 
 def _selected_monthly(trips: DataFrame, file_names: list[str] | None) -> DataFrame:
+    """Monthly rows; with ``file_names``, those of every file of the months that these files belong to.
+
+    A month is stored as a whole, so a late file brings its month's earlier
+    files along.
+    """
     monthly = monthly_rows(trips)
     if file_names is not None:
-        monthly = monthly.where(F.col("source_file").isin(list(file_names)))
+        monthly = monthly.where(F.col("period").isin(periods_of(file_names)))
     return monthly
 
 
+def periods_of(file_names: list[str]) -> list[str]:
+    """The months of the monthly trip files among some base names."""
+    return sorted({name[:6] for name in file_names if re.fullmatch(MONTHLY_FILE, name)})
+
+
 def require_monthly_files(trips: DataFrame, file_names: list[str] | None = None) -> None:
     """Fail before any write when no input row comes from a monthly file."""
     names = trips.select("source_file").where(is_monthly_file("source_file"))
@@ -98,8 +109,13 @@ def enrich_monthly_files(
 
 
 def refresh_single_month(trips: DataFrame, enriched_root: str, period: str, as_of_year: int | None = None) -> None:
-    """Re-enrich one period into an existing folder; other periods' files are untouched."""
+    """Re-enrich one period into an existing folder; other periods' files are untouched.
+
+    A period without rows is refused, since its stored rows would stay.
+    """
     monthly = monthly_rows(trips).where(F.col("period") == period)
+    if monthly.isEmpty():
+        raise NoMonthlyFiles(f"no rows for {period}; its stored rows are unchanged")
     published = E.prune_trip_columns(E.enrich_trips(monthly, as_of_year))
     Enr.write_enriched_csv(published, enriched_root)
 
@@ -159,37 +175,45 @@ def build_yearly_reports(spark: SparkSession, kpi_path: str, reports_root: str)
     rows ordered by month (and detail rows by rank).
     """
     kpis = cut_lineage(Kf.scan_kpi_csv(spark, kpi_path))
-    by_year = R.report_by_year(R.report_summary(kpis))
-    (
-        by_year.repartition("year")
-        .sortWithinPartitions("year", "month")
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .partitionBy("year")
-        .csv(f"{reports_root}/summary")
-    )
+    write_summary_reports(R.report_summary(kpis), reports_root)
     details = R.report_details(kpis)
     (
-        details.repartition("year")
+        one_line_texts(details.repartition("year"))
         .sortWithinPartitions("year", "detail", "month", "rank")
         .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
+        .options(**TABLE_OPTIONS)
         .partitionBy("year", "detail")
         .csv(f"{reports_root}/details")
     )
     return read_summary_reports(spark, reports_root)
 
 
+def write_summary_reports(summary: DataFrame, reports_root: str) -> None:
+    """One summary table per year, in a folder of its own, months ascending."""
+    (
+        one_line_texts(R.report_by_year(summary).repartition("year"))
+        .sortWithinPartitions("year", "month")
+        .write.mode("overwrite")
+        .options(**TABLE_OPTIONS)
+        .partitionBy("year")
+        .csv(f"{reports_root}/summary")
+    )
+
+
 def read_summary_reports(spark: SparkSession, reports_root: str) -> DataFrame:
     """The yearly summary tables read back."""
-    stored = spark.read.schema(SUMMARY_SCHEMA).options(**CSV_OPTIONS).csv(f"{reports_root}/summary")
+    stored = _read_report(spark, SUMMARY_SCHEMA, f"{reports_root}/summary")
     return stored.select("year", "month", "position", "months_in_year",
                          *[c for c in R.SUMMARY_COLUMNS if c not in ("year", "month")])
 
 
+def _read_report(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    return original_texts(spark.read.schema(schema).options(**TABLE_OPTIONS).option("mode", "FAILFAST").csv(path))
+
+
 def read_detail_reports(spark: SparkSession, reports_root: str) -> DataFrame:
     """The yearly detail tables read back as long rows."""
-    stored = spark.read.schema(DETAIL_SCHEMA).options(**CSV_OPTIONS).csv(f"{reports_root}/details")
+    stored = _read_report(spark, DETAIL_SCHEMA, f"{reports_root}/details")
     return stored.select("year", "month", "detail", "rank", "age", "bikeid", "station_name", "trips")
 
 
@@ -253,22 +277,30 @@ def full_refresh(
     table: str,
     registrations: DataFrame | None = None,
     as_of_year: int | None = None,
+    file_names: list[str] | None = None,
 ) -> DataFrame:
     """Monthly files to enriched data, catalog, KPI file and yearly reports.
 
+    With ``file_names``, newly arrived files, only their months are done again
+    on top of what an earlier full refresh has written.
+
     Fails before writing anything when no file is a monthly file.  Every step
     overwrites what it owns, so a rerun - also after a stop at any point -
     ends with the same outputs.  Returns the summary report rows.
     """
     spark = trips.sparkSession
-    require_monthly_files(trips)
-    monthly = monthly_rows(trips)
+    require_monthly_files(trips, file_names)
+    monthly = _selected_monthly(trips, file_names)
     published = E.prune_trip_columns(E.enrich_trips(monthly, as_of_year))
     Enr.write_enriched_csv(published, layout.enriched)
     register_month_partitions(spark, layout, table, monthly.select("period").distinct(), registrations, report=False)
     # The records equal those of the KPI job over the enriched folder; they are computed from the
     # columnar source here, so the refresh does not parse the text it has just written.
-    Kf.write_kpi_csv(K.monthly_kpis(E.enrich_trips(monthly, as_of_year)), layout.kpis)
+    records = K.monthly_kpis(E.enrich_trips(monthly, as_of_year))
+    if file_names is not None:
+        others = Kf.scan_kpi_csv(spark, layout.kpis).where(~F.col("period").isin(periods_of(file_names)))
+        records = cut_lineage(others.unionByName(records))
+    Kf.write_kpi_csv(records, layout.kpis)
     reports = build_yearly_reports(spark, layout.kpis, layout.reports)
     return reports.drop("position", "months_in_year")
 

@@ -420,3 +420,45 @@ TRIPS_PER_CATALOG_PARTITION = f"""WITH {_CATALOG},
 per_month AS (SELECT period, count(*) AS trips FROM monthly GROUP BY period)
 SELECT r.partition_year, r.partition_month, r.partition_day, coalesce(p.trips, 0) AS trips
 FROM registry r LEFT JOIN per_month p ON r.location = 'warehouse/trips_final/period=' || p.period"""
+
+RIDER_TYPES_BY_MONTH = f"""WITH {_MONTHLY},
+counts AS (
+  SELECT period, count(usertype) AS n, count(*) FILTER (usertype = 'Subscriber') AS s,
+    count(*) FILTER (usertype = 'Customer') AS c FROM monthly GROUP BY period
+)
+SELECT period, round_even(s / nullif(n, 0) * 100, 2) AS subscriber, round_even(c / nullif(n, 0) * 100, 2) AS customer,
+  round_even((n - s - c) / nullif(n, 0) * 100, 2) AS other
+FROM counts"""
+
+DURATION_QUANTILES_BY_MONTH = f"""WITH {_MONTHLY}
+SELECT period, quantile_cont(tripduration::DOUBLE, 0.5) / 60 AS median_trip_duration,
+  quantile_cont(tripduration::DOUBLE, 0.9) / 60 AS p90_trip_duration
+FROM monthly GROUP BY period"""
+
+TRIPS_PER_ROUTE = f"""WITH {_MONTHLY},
+routes AS (
+  SELECT period, start_station_id, end_station_id, count(*) AS trips FROM monthly GROUP BY ALL
+)
+SELECT r.period,
+  CAST(row_number() OVER (
+    PARTITION BY r.period ORDER BY trips DESC, start_station_id ASC NULLS LAST, end_station_id ASC NULLS LAST
+  ) AS INTEGER) AS rank,
+  start_station_id,
+  (SELECT min(m.start_station_name) FROM monthly m
+   WHERE m.period = r.period AND m.start_station_id IS NOT DISTINCT FROM r.start_station_id) AS start_station_name,
+  end_station_id,
+  (SELECT min(m.end_station_name) FROM monthly m
+   WHERE m.period = r.period AND m.end_station_id IS NOT DISTINCT FROM r.end_station_id) AS end_station_name,
+  trips
+FROM routes r"""
+
+BIKES_IN_AND_OUT_PER_HOUR = f"""WITH {_MONTHLY},
+events AS (
+  SELECT start_station_id AS station_id, starttime AS at, 1 AS leaves FROM monthly
+  UNION ALL
+  SELECT end_station_id, stoptime, 0 FROM monthly
+)
+SELECT station_id, CAST(isodow(at) AS INTEGER) AS weekday, CAST(hour(at) AS INTEGER) AS hour,
+  CAST(sum(leaves) AS BIGINT) AS departures, CAST(sum(1 - leaves) AS BIGINT) AS arrivals,
+  CAST(sum(1 - 2 * leaves) AS BIGINT) AS net
+FROM events WHERE station_id IS NOT NULL AND at IS NOT NULL GROUP BY ALL"""

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velostat.operators import enrich as E
 from velostat.operators import kpis as K
+from velostat.operators import reports as R
 from velostat.plans import jobs as J
 from velostat.session import fresh_folder
+from velostat.sources import csv_lines as C
 from velostat.sources import enriched as Enr
 from velostat.sources import kpi_file as Kf
 from velostat.sources import landing as Land
@@ -59,6 +61,24 @@ def scan_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return Enr.scan_enriched_csv(spark, layout.enriched, YEAR_2016)
 
 
+def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows parsed from ``trip_lines``; the bad lines go to a folder of their own."""
+    folder = fresh_folder(spark, "raw-lines")
+    return C.set_aside_bad_lines(read_table(spark, data_dir, "trip_lines"), f"{folder}/quarantine")
+
+
+def monthly_kpis_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly records straight from CSV text lines: set bad lines aside, parse, enrich, aggregate."""
+    return K.monthly_kpis(E.enrich_trips(scan_raw_csv(spark, data_dir), AS_OF_YEAR), one_pass=True)
+
+
+def report_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one summary report per year; the reports' rows."""
+    layout = _layout(spark, "reports")
+    J.write_summary_reports(R.report_summary(_monthly_kpis(spark, data_dir)), layout.reports)
+    return J.read_summary_reports(spark, layout.reports)
+
+
 def _monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.monthly_kpis(E.enrich_trips(monthly_rows(read_trip_rows(spark, data_dir)), AS_OF_YEAR))
 

@@ -20,6 +20,7 @@ from velostat.operators import kpis as K
 from velostat.operators import quality as Q
 from velostat.operators import reports as R
 from velostat.operators import rollups as U
+from velostat.operators import routes as Ro
 from velostat.sources import archives as Z
 from velostat.sources import csv_lines as C
 from velostat.sources.tables import read_monthly_trips, read_table, read_trip_rows
@@ -230,9 +231,24 @@ def report_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.details_from_ranked_parts(K.ranked_parts(enriched_monthly(spark, data_dir), with_month=False))
 
 
-def report_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary rows with their position in their year and the year's month count."""
-    return R.report_by_year(report_summary(spark, data_dir))
+def rider_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of each month's trips made by subscribers and by casual customers."""
+    return K.rider_type_share(read_monthly_trips(spark, data_dir))
+
+
+def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile trip duration per month, which weeks-long outliers hardly move."""
+    return K.duration_percentiles(read_monthly_trips(spark, data_dir))
+
+
+def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per route and month, busiest routes first."""
+    return Ro.station_flows(read_monthly_trips(spark, data_dir))
+
+
+def station_hour_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that leave and reach each station by weekday and hour, to plan when to bring or remove them."""
+    return Ro.station_hour_balance(read_monthly_trips(spark, data_dir))
 
 
 def encode_kpi_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,17 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velostat.functions.names import MONTHLY_FILE
 from velostat.sources import csv_lines as C
 
 MEMBER_SLICES_SCHEMA = (
-    "archive_name string, member_index int, member_name string, method int, part int, data binary"
+    "archive_name string, member_index int, member_name string, method int, crc bigint, size bigint, part int, data binary"
 )
 MEMBER_LINES_SCHEMA = "archive_name string, member_name string, line_no bigint, line string"
 BATCH_LINES = 8192
@@ -35,12 +37,21 @@ CHUNK_BYTES = 1 << 20
 # Compressed bytes of a member travel in parts of this size, so no single value grows with the member.
 SLICE_BYTES = 32 << 20
 # Base names of monthly members, the same rule as monthly files on disk.
-_MONTHLY_MEMBER = re.compile(r"[0-9]{6}-[a-z]+-[a-z]+\.csv")
+_MONTHLY_MEMBER = re.compile(MONTHLY_FILE)
 # Fixed part of a zip local file header: signature and fields up to the name and extra lengths.
 _LOCAL_HEADER = struct.Struct("<IHHHHHIIIHH")
 _STORED, _DEFLATED = 0, 8
 
 
+@contextmanager
+def _named(key: tuple | None) -> Iterator[None]:
+    """Names the archive and member in the error of a damaged one."""
+    try:
+        yield
+    except (zlib.error, UnicodeDecodeError) as error:
+        raise ValueError(f"{key[0]}: member {key[2]} is damaged: {error}") from error
+
+
 def _base_name(member: str) -> str:
     return member.rsplit("/", 1)[-1]
 
@@ -66,6 +77,8 @@ def _member_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "member_index": [index],
                                 "member_name": [info.filename],
                                 "method": [info.compress_type],
+                                "crc": [info.CRC],
+                                "size": [info.file_size],
                                 "part": [part],
                                 "data": [bytes(view[offset : min(offset + SLICE_BYTES, end)])],
                             }
@@ -73,10 +86,14 @@ def _member_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class _Inflater:
-    """Inflates one member's compressed parts, fed in order, into chunks of text bytes."""
+    """Inflates one member's compressed parts, fed in order, into chunks of text bytes.
+
+    Keeps the running length and checksum, which ``check`` compares with those
+    in the archive's directory.
+    """
 
     def __init__(self, method: int):
-        self.method = method
+        self.method, self.size, self.crc = method, 0, 0
         self.inflater = zlib.decompressobj(-zlib.MAX_WBITS) if method == _DEFLATED else None
 
     def feed(self, data: bytes) -> Iterator[bytes]:
@@ -84,10 +101,18 @@ class _Inflater:
             piece = data[i : i + CHUNK_BYTES]
             out = piece if self.inflater is None else self.inflater.decompress(piece)
             if out:
-                yield out
+                yield self.counted(out)
 
     def finish(self) -> bytes:
-        return b"" if self.inflater is None else self.inflater.flush()
+        return b"" if self.inflater is None else self.counted(self.inflater.flush())
+
+    def counted(self, out: bytes) -> bytes:
+        self.size, self.crc = self.size + len(out), zlib.crc32(out, self.crc)
+        return out
+
+    def check(self, size: int, crc: int) -> None:
+        if (self.size, self.crc) != (size, crc):
+            raise zlib.error(f"{self.size} of {size} bytes inflated, or changed bytes")
 
 
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +123,7 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     index keeps two entries of the same name apart.
     """
     out: dict[str, list] = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
-    state = {"key": None, "inflater": None, "number": 0, "pending": b""}
+    state = {"key": None, "inflater": None, "number": 0, "pending": b"", "expected": (0, 0)}
 
     def emit(raw: bytes) -> None:
         state["number"] += 1
@@ -106,7 +131,7 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out["archive_name"].append(archive)
         out["member_name"].append(member)
         out["line_no"].append(state["number"])
-        out["line"].append(raw.decode("utf-8", errors="replace"))
+        out["line"].append(raw.decode("utf-8"))
 
     def take(chunk: bytes) -> None:
         parts = (state["pending"] + chunk).split(b"\n")
@@ -118,6 +143,7 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if state["key"] is None:
             return
         take(state["inflater"].finish())
+        state["inflater"].check(*state["expected"])
         if state["pending"]:
             emit(state["pending"])
         state.update(key=None, inflater=None, number=0, pending=b"")
@@ -129,17 +155,19 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return frame
 
     for batch in batches:
-        for archive, index, member, method, data in zip(
-            batch["archive_name"], batch["member_index"], batch["member_name"], batch["method"], batch["data"]
-        ):
+        columns = ["archive_name", "member_index", "member_name", "method", "size", "crc", "data"]
+        for archive, index, member, method, size, crc, data in zip(*[batch[c] for c in columns]):
             if state["key"] != (archive, index, member):
-                close_member()
-                state.update(key=(archive, index, member), inflater=_Inflater(int(method)))
-            for chunk in state["inflater"].feed(data):
-                take(chunk)
-                if len(out["line"]) >= BATCH_LINES:
-                    yield flush()
-    close_member()
+                with _named(state["key"]):
+                    close_member()
+                state.update(key=(archive, index, member), inflater=_Inflater(int(method)), expected=(size, crc))
+            with _named(state["key"]):
+                for chunk in state["inflater"].feed(data):
+                    take(chunk)
+                    if len(out["line"]) >= BATCH_LINES:
+                        yield flush()
+    with _named(state["key"]):
+        close_member()
     if out["line"]:
         yield flush()
 

@@ -48,7 +48,7 @@ def create_external_table(spark: SparkSession, table: str, location: str) -> Non
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({cols}, {parts}) USING csv "
         "OPTIONS (header 'true', quote '\"', escape '\"', ignoreLeadingWhiteSpace 'false', "
-        "ignoreTrailingWhiteSpace 'false') "
+        "ignoreTrailingWhiteSpace 'false', nullValue '\\\\N') "
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {_quote(location)}"
     )
 
@@ -121,8 +121,10 @@ def _relative(location: str, base: str) -> str:
 
 
 def seed_registrations(spark: SparkSession, table: str, registrations: DataFrame, base: str) -> None:
-    """Load earlier registrations (relative locations under ``base``) into the catalog."""
-    latest = [tuple(r) for r in latest_registrations(registrations).collect()]
+    """Load earlier registrations (relative locations under ``base``) that the catalog lacks; none is re-pointed."""
+    present = registered_specs(spark, table)
+    missing = latest_registrations(registrations).join(present, PARTITION_COLUMNS, "left_anti")
+    latest = [tuple(r) for r in missing.select(*PARTITION_COLUMNS, "location").collect()]
     add_partitions(spark, table, [(y, m, d, f"{base.rstrip('/')}/{loc}") for y, m, d, loc in latest])
 
 

@@ -30,12 +30,12 @@ FIELD_PATTERN = r'(?:^|(?<=,))(?:"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 # Complete fields followed by a field that opens a quote and never closes it.
 UNCLOSED_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^,"][^,]*+|),)*+"(?:[^"]++|"")*+\z'
 # A quoted field: its body and whatever follows the closing quote.
-QUOTED_PATTERN = r'^"((?:[^"]|"")*)"(.*)\z'
+QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 
 # Number literals: optional sign, digits (with a fraction and exponent for doubles), edge spaces allowed.
 INTEGER_LITERAL = r"^\s*[+-]?[0-9]+\s*\z"
 DOUBLE_LITERAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 US_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
@@ -59,7 +59,8 @@ def unquote(field: Column) -> Column:
 
 
 def _timestamp(text: Column) -> Column:
-    iso = F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    microseconds = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+\z", "$1")
+    iso = F.when(text.rlike(ISO_TIMESTAMP), microseconds.try_cast("timestamp_ntz"))
     parts = [F.regexp_extract(text, US_TIMESTAMP, i) for i in range(1, 6)]
     us_text = F.concat(
         parts[2], F.lit("-"), F.lpad(parts[0], 2, "0"), F.lit("-"), F.lpad(parts[1], 2, "0"), F.lit(" "),
@@ -124,6 +125,12 @@ def bad_lines(classified: DataFrame, keys: list[str], text_col: str = "line") ->
     return of_kind(classified, "bad").select(*keys, "n_fields", text_col)
 
 
+def set_aside_bad_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Typed trip rows of ``lines``, after the bad lines were written to ``path`` as Parquet."""
+    quarantine_bad_lines(lines).write.mode("overwrite").parquet(path)
+    return scan_raw_csv(lines)
+
+
 def scan_raw_csv(lines: DataFrame) -> DataFrame:
     """Typed trip rows from ``trip_lines`` (file_name, line_no, line)."""
     return trip_rows_from_lines(classify_lines(lines), ["file_name", "line_no"])

@@ -7,9 +7,9 @@ bind columns by position while every stored row stays traceable.
 Writes replace only the periods present in the data (dynamic partition
 overwrite): other months' files are not touched, a rerun with the same input
 leaves the same content, and an interrupted write leaves only hidden staging
-files behind.  No repartition is forced before the write: each task writes the
-periods it holds, so a hot month is written by many tasks in parallel, and
-``maxRecordsPerFile`` bounds file sizes.
+files behind.  Rows are rebalanced by period first: small months end in one file
+each, a large month is split over many tasks, and ``maxRecordsPerFile`` bounds
+file sizes.
 """
 
 from __future__ import annotations
@@ -34,6 +34,32 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# The same for tables of trips and reports, in which empty text and NULL differ.
+TABLE_OPTIONS = CSV_OPTIONS | {"nullValue": r"\N"}
+
+# A record stays on one line: the characters that would end it, and the backslash itself, are written as two.
+_ESCAPES = [("\\", r"\s"), ("\n", r"\n"), ("\r", r"\r")]
+
+
+def one_line_texts(rows: DataFrame) -> DataFrame:
+    """Text columns with line breaks and backslashes escaped, as they are stored."""
+    return _text_columns(rows, [(F.lit(a), F.lit(b)) for a, b in _ESCAPES])
+
+
+def original_texts(stored: DataFrame) -> DataFrame:
+    """The inverse of ``one_line_texts``."""
+    return _text_columns(stored, [(F.lit(b), F.lit(a)) for a, b in reversed(_ESCAPES)])
+
+
+def _text_columns(rows: DataFrame, changes: list) -> DataFrame:
+    texts = {}
+    for name in [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]:
+        texts[name] = F.col(name)
+        for old, new in changes:
+            texts[name] = F.replace(texts[name], old, new)
+    return rows.withColumns(texts)
+
+
 _TYPES = {
     "tripduration": T.IntegerType(),
     "start_station_id": T.IntegerType(),
@@ -60,11 +86,12 @@ STORED_SCHEMA = T.StructType(
 def write_enriched_csv(published: DataFrame, root: str) -> None:
     """Write published trips under ``root``, replacing only the periods they contain."""
     (
-        published.select(*STORED_COLUMNS, "period")
+        one_line_texts(published.select(*STORED_COLUMNS, "period"))
+        .hint("rebalance", "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .options(**CSV_OPTIONS)
+        .options(**TABLE_OPTIONS)
         .partitionBy("period")
         .csv(root)
     )
@@ -72,9 +99,9 @@ def write_enriched_csv(published: DataFrame, root: str) -> None:
 
 def read_enriched_csv(spark: SparkSession, root: str) -> DataFrame:
     """All stored rows with declared types; the header must match the declared names."""
-    return (
+    return original_texts(
         spark.read.schema(STORED_SCHEMA)
-        .options(**CSV_OPTIONS)
+        .options(**TABLE_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .csv(root)

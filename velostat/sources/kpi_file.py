@@ -28,9 +28,7 @@ KPI_TEXT_SCHEMA = T.StructType(
 
 def kpi_text_rows(kpis: DataFrame) -> DataFrame:
     """Monthly records in their stored text form, in file column order."""
-    lists = encode_kpi_lists(kpis)
-    means = kpis.select("period", "avg_trip_duration", "avg_trip_distance")
-    return means.join(lists, "period").select(
+    return encode_kpi_lists(kpis, ["period", "avg_trip_duration", "avg_trip_distance"]).select(
         F.substring("period", 1, 4).alias("year"),
         F.substring("period", 5, 2).alias("month"),
         "avg_trip_duration",
