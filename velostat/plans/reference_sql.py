@@ -454,11 +454,11 @@ FROM routes r"""
 
 BIKES_IN_AND_OUT_PER_HOUR = f"""WITH {_MONTHLY},
 events AS (
-  SELECT start_station_id AS station_id, starttime AS at, 1 AS leaves FROM monthly
+  SELECT start_station_id AS station_id, starttime AS moment, 1 AS leaves FROM monthly
   UNION ALL
   SELECT end_station_id, stoptime, 0 FROM monthly
 )
-SELECT station_id, CAST(isodow(at) AS INTEGER) AS weekday, CAST(hour(at) AS INTEGER) AS hour,
+SELECT station_id, CAST(isodow(moment) AS INTEGER) AS weekday, CAST(hour(moment) AS INTEGER) AS hour,
   CAST(sum(leaves) AS BIGINT) AS departures, CAST(sum(1 - leaves) AS BIGINT) AS arrivals,
   CAST(sum(1 - 2 * leaves) AS BIGINT) AS net
-FROM events WHERE station_id IS NOT NULL AND at IS NOT NULL GROUP BY ALL"""
+FROM events WHERE station_id IS NOT NULL AND moment IS NOT NULL GROUP BY ALL"""
