@@ -22,9 +22,13 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 # Some letters and marks between which both vocabularies always cut; an apostrophe starts a token with what follows it.
 LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"!-/:-@\[-`{-~"
 PIECE = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?![^{SPACE}{MARKS}])|[^{SPACE}]++)|[{SPACE}]++")
-REMEMBERED = 600_000  # pieces in a generation; those not met for a whole generation are forgotten
+REMEMBERED = 250_000  # pieces in a generation; those not met for a whole generation are forgotten
 LONGEST_REMEMBERED = 40  # characters
-TOGETHER = 1 << 21  # characters of text that are encoded in one go
+TOGETHER = 1 << 20  # characters of text that are encoded in one go
+
+WORD = re.compile(" ?[A-Za-z]+")  # a single token before merging, in vocabularies of bytes
+SPACE_IN_VOCABULARY = "\u0120"
+OUTPUT_BYTES = 1 << 23
 
 
 class Encoder:
@@ -36,6 +40,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # Without a normaliser such words go straight to the merges.
+        self.merges = self.tokenizer.model if self.tokenizer.normalizer is None else None
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -46,8 +52,17 @@ class Encoder:
         for piece in unseen.intersection(self.older):
             self.known[piece] = self.older[piece]
         new = [piece for piece in unseen if piece not in self.known]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [array("I", c.ids).tobytes() for c in coded]))
+        rest = new
+        if self.merges:
+            rest = []
+            for piece in new:
+                if WORD.fullmatch(piece):
+                    tokens = self.merges.tokenize(piece.replace(" ", SPACE_IN_VOCABULARY))
+                    self.known[piece] = array("I", [token.id for token in tokens]).tobytes()
+                else:
+                    rest.append(piece)
+        coded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.known.update(zip(rest, [array("I", c.ids).tobytes() for c in coded]))
         ids = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
@@ -69,7 +84,7 @@ class Encoder:
         yield from self.encode(waiting)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """One encoder for all tasks of a worker process, so that it keeps what it has learnt."""
     return Encoder(path)
@@ -85,18 +100,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     end = np.array([end_id], "<u4").tobytes()
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
+            size = 0
             texts = encoder(tokenizer_file).encode_all(text.as_py() for text in batch.column(1))
             for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     part = ids[at : at + 4 * max_tokens]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, part))
+                    size += len(part)
+                if size >= OUTPUT_BYTES:
+                    yield table(rows)
+                    rows, size = [], 0
             if rows:
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+                yield table(rows)
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", f"`{text_col}`").mapInArrow(encode, schema)
