@@ -27,12 +27,11 @@ def tokenizer(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_like_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED", 50)
     monkeypatch.setattr(tokens, "TOGETHER", 400)
     path, whole = tokenizer(name)
     odd = ["a  b\n\n  c \n", "don't  'S\t\tx  y z", "\x1c a\x1cb !\x1f!", "é ́x", "<|endoftext|> a<|endoftext|>", "  ", "Σας ΣΑΣ ΑΣ"]
     texts = (odd_texts() + odd) * 2
-    coded = list(tokens.Encoder(path).encode_all(texts))
+    coded = list(tokens.Encoder(path, remembered=50).encode_all(texts))
     assert len(coded) == len(texts)
     for text, ids in zip(texts, coded):
         assert np.frombuffer(ids, "<u4").tolist() == whole(text), repr(text)[:80]

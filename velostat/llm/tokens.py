@@ -22,7 +22,8 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 # Some letters and marks between which both vocabularies always cut; an apostrophe starts a token with what follows it.
 LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"!-/:-@\[-`{-~"
 PIECE = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?![^{SPACE}{MARKS}])|[^{SPACE}]++)|[{SPACE}]++")
-REMEMBERED = 250_000  # pieces in a generation; those not met for a whole generation are forgotten
+REMEMBERED = 500_000  # pieces in a generation; those not met for a whole generation are forgotten
+REMEMBERED_IN_TASK = 100_000  # the same where the encoder ends with its task and leaves no memory behind
 LONGEST_REMEMBERED = 40  # characters
 TOGETHER = 1 << 20  # characters of text that are encoded in one go
 
@@ -34,7 +35,7 @@ OUTPUT_BYTES = 1 << 23
 class Encoder:
     """Encodes texts with a tokenizer file; special tokens in a text are ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -42,6 +43,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         # Without a normaliser such words go straight to the merges.
         self.merges = self.tokenizer.model if self.tokenizer.normalizer is None else None
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -67,7 +69,7 @@ class Encoder:
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
                 del self.known[piece]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         return ids
 
@@ -107,10 +109,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Encoder(tokenizer_file, REMEMBERED_IN_TASK)
         for batch in batches:
             rows: list[tuple] = []
             size = 0
-            texts = encoder(tokenizer_file).encode_all(text.as_py() for text in batch.column(1))
+            texts = own.encode_all(text.as_py() for text in batch.column(1))
             for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
