@@ -45,6 +45,7 @@ CASES = [
     ("duration_percentiles", SQL.DURATION_QUANTILES_BY_MONTH),
     ("station_flows", SQL.TRIPS_PER_ROUTE),
     ("station_hour_balance", SQL.BIKES_IN_AND_OUT_PER_HOUR),
+    ("bike_relocations", SQL.BIKES_MOVED_WITHOUT_TRIP),
 ]
 
 JOB_CASES = [
@@ -64,6 +65,8 @@ JOB_CASES = [
     ("publish_trip_catalog", SQL.TRIPS_PER_CATALOG_PARTITION),
     ("stream_enrich_landed_files", SQL.PUBLISHED_TRIPS),
     ("stream_monthly_kpis", SQL.MONTHLY_INDICATORS),
+    ("publish_clean_trips", SQL.SOURCE_LINES_WITH_DEFECTS),
+    ("stream_bike_positions", SQL.LAST_STATION_PER_BIKE),
 ]
 
 TABLES = ["trip_rows", "trip_lines", "landed_files", "registered_partitions", "archives"]
@@ -91,7 +94,7 @@ def test_query_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(got, ref)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:10] + CASES[17:28] + CASES[-4:], ids=[c[0] for c in CASES[:10] + CASES[17:28] + CASES[-4:]])
+@pytest.mark.parametrize("name,sql", CASES[:10] + CASES[17:28] + CASES[-5:], ids=[c[0] for c in CASES[:10] + CASES[17:28] + CASES[-5:]])
 def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
     df = getattr(standard, name)(spark, odd_dir)
     got = [normalise(r) for r in df.collect()]

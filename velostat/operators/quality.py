@@ -3,7 +3,7 @@ station spelling variants and a per-file defect report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostat.functions.age import readable_birth_year
@@ -53,6 +53,17 @@ def station_name_variants(monthly: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_names") >= 2)
 
 
+def trip_defects() -> Column:
+    """What makes a trip unfit for analysis, as a list of reasons; empty for a clean trip."""
+    start, stop = F.col("starttime"), F.col("stoptime")
+    reasons = {
+        "missing_times": start.isNull() | stop.isNull(),
+        "stop_before_start": stop < start,
+        "missing_station": F.col("start_station_id").isNull() | F.col("end_station_id").isNull(),
+    }
+    return F.array_compact(F.array(*[F.when(applies, name) for name, applies in reasons.items()]))
+
+
 def trip_row_validation(trips: DataFrame) -> DataFrame:
     """Per source file: row count and counts of each kind of defect.
 

@@ -1,4 +1,4 @@
-"""How trips move bikes between stations: the busiest routes, and what each station gains or loses by the hour."""
+"""How bikes move between stations: the busiest routes, gains and losses by the hour, and moves without a trip."""
 
 from __future__ import annotations
 
@@ -49,3 +49,44 @@ def station_hour_balance(trips: DataFrame) -> DataFrame:
         "station_id", (F.weekday("at") + 1).alias("weekday"), F.hour("at").alias("hour")
     ).agg(F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals"))
     return counts.withColumn("net", F.col("arrivals") - F.col("departures"))
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Per month and station: bikes taken away from it and brought to it without a trip.
+
+    A bike was relocated if its next trip starts elsewhere than the last one
+    ended.  Trips without a bike or start time are left out, and a missing
+    station is not bridged.  Rows that repeat a source line sort next to each
+    other and count once.  Each bike's trips are compared month by month, with
+    the last trip of the month before carried over, so no task needs all trips
+    of a bike.
+    """
+    stop_missing = F.col("stoptime").isNull().alias("stop_missing")
+    order = ["starttime", stop_missing, "stoptime", "source_file", "line_no"]
+    month = ["bikeid", "start_month"]
+    ridden = trips.where("bikeid is not null and starttime is not null").select(
+        "bikeid",
+        F.date_format("starttime", "yyyyMM").alias("start_month"),
+        F.struct(*order, "start_station_id", "end_station_id").alias("trip"),
+    )
+    months = Window.partitionBy("bikeid").orderBy("start_month")
+    carried = ridden.groupBy(*month).agg(F.max("trip").alias("last")).select(*month, F.lag("last").over(months).alias("carried"))
+    pairs = (
+        ridden.withColumn("previous", F.lag("trip").over(Window.partitionBy(*month).orderBy("trip")))
+        .join(carried, month)
+        .withColumn("previous", F.coalesce("previous", "carried"))
+    )
+    repeated = (F.col("previous.source_file") == F.col("trip.source_file")) & (F.col("previous.line_no") == F.col("trip.line_no"))
+    moved = pairs.where((F.col("previous.end_station_id") != F.col("trip.start_station_id")) & ~repeated)
+    ends = moved.select(
+        "start_month",
+        F.inline(
+            F.array(
+                F.struct(F.col("previous.end_station_id").alias("station_id"), F.lit(1).alias("taken")),
+                F.struct(F.col("trip.start_station_id").alias("station_id"), F.lit(0).alias("taken")),
+            )
+        ),
+    )
+    return ends.groupBy("start_month", "station_id").agg(
+        F.sum("taken").alias("taken_away"), F.sum(1 - F.col("taken")).alias("brought_in")
+    )

@@ -12,6 +12,7 @@ Folder layout under a base folder (``Layout``)::
     reports/summary/year=YYYY/            yearly summary tables
     reports/details/year=YYYY/detail=*/   yearly detail tables
     raw/period=YYYYMM/source_file=*/      landed raw files
+    quarantine/                           lines of the last refresh from files that are no trips
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,12 +28,15 @@ from pyspark.sql import types as T
 from velostat.functions.names import MONTHLY_FILE, is_monthly_file
 from velostat.operators import enrich as E
 from velostat.operators import kpis as K
+from velostat.operators import quality as Q
 from velostat.operators import reports as R
-from velostat.session import cut_lineage
+from velostat.session import cut_lineage, fresh_folder
 from velostat.sources import catalog as Cat
+from velostat.sources import csv_lines as C
 from velostat.sources import enriched as Enr
 from velostat.sources import kpi_file as Kf
 from velostat.sources.enriched import TABLE_OPTIONS, one_line_texts, original_texts
+from velostat.sources.folder import trip_file_lines
 from velostat.sources.tables import monthly_rows
 
 
@@ -298,13 +303,69 @@ def full_refresh(
     # columnar source here, so the refresh does not parse the text it has just written.
     records = K.monthly_kpis(E.enrich_trips(monthly, as_of_year))
     if file_names is not None:
-        others = Kf.scan_kpi_csv(spark, layout.kpis).where(~F.col("period").isin(periods_of(file_names)))
-        records = cut_lineage(others.unionByName(records))
+        others = _stored_records(spark, layout.kpis)
+        if others is not None:
+            others = others.where(~F.col("period").isin(periods_of(file_names)))
+            records = cut_lineage(others.unionByName(records))
     Kf.write_kpi_csv(records, layout.kpis)
     reports = build_yearly_reports(spark, layout.kpis, layout.reports)
     return reports.drop("position", "months_in_year")
 
 
+def _stored_records(spark: SparkSession, kpi_path: str) -> DataFrame | None:
+    """The records of an earlier run, if there was one."""
+    try:
+        return Kf.scan_kpi_csv(spark, kpi_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def refresh_from_files(
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    table: str,
+    registrations: DataFrame | None = None,
+    as_of_year: int | None = None,
+    file_names: list[str] | None = None,
+) -> DataFrame:
+    """The full refresh from a folder of monthly CSV files and zipped exports.
+
+    The files are parsed once into a columnar working copy.  A damaged archive
+    or a folder without monthly files fails there, before any output changes.
+    Lines that are no trips go to ``quarantine`` with their field counts.  With
+    ``file_names``, only the months of these files are done again.
+    """
+    lines = trip_file_lines(spark, folder, None if file_names is None else periods_of(file_names))
+    parsed = fresh_folder(spark, "parsed-trips")
+    C.scan_raw_csv(lines).drop("period").withColumnRenamed("file_name", "source_file").write.parquet(parsed)
+    trips = spark.read.parquet(parsed)
+    require_monthly_files(trips, file_names)
+    C.quarantine_bad_lines(lines).write.mode("overwrite").parquet(layout.path("quarantine"))
+    return full_refresh(trips, layout, table, registrations, as_of_year, file_names)
+
+
+def publish_clean_trips(trips: DataFrame, clean_root: str, quarantine: str, as_of_year: int | None = None) -> DataFrame:
+    """Publish each source line once: clean trips per month, defective ones in a quarantine with their reasons.
+
+    Both folders are replaced as a whole.  Returns what they hold: the source
+    line, its period and its defects.
+    """
+    require_monthly_files(trips)
+    judged = monthly_rows(trips).withColumn("defects", Q.trip_defects())
+    line = ["source_file", "line_no"]
+    judged.where(F.size("defects") > 0).dropDuplicates(line).write.mode("overwrite").parquet(quarantine)
+    clean = judged.where(F.size("defects") == 0).drop("defects").dropDuplicates(line)
+    Enr.write_enriched_csv(E.prune_trip_columns(E.enrich_trips(clean, as_of_year)), clean_root, replace_all=True)
+    spark = trips.sparkSession
+    published = Enr.read_enriched_csv(spark, clean_root).withColumn("defects", F.array().cast("array<string>"))
+    return published.select(*line, "period", "defects").unionByName(
+        spark.read.parquet(quarantine).select(*line, "period", "defects")
+    )
+
+
 def outputs_per_period(spark: SparkSession, layout: Layout) -> DataFrame:
     """Per period: rows stored in the enriched folder and records in the KPI file."""
     enriched = Enr.stored_counts(spark, layout.enriched).withColumnRenamed("trips", "enriched_rows")

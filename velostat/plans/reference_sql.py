@@ -462,3 +462,36 @@ SELECT station_id, CAST(isodow(moment) AS INTEGER) AS weekday, CAST(hour(moment)
   CAST(sum(leaves) AS BIGINT) AS departures, CAST(sum(1 - leaves) AS BIGINT) AS arrivals,
   CAST(sum(1 - 2 * leaves) AS BIGINT) AS net
 FROM events WHERE station_id IS NOT NULL AND moment IS NOT NULL GROUP BY ALL"""
+
+BIKES_MOVED_WITHOUT_TRIP = f"""WITH {_MONTHLY},
+lines AS (
+  SELECT DISTINCT source_file, line_no, bikeid, starttime, stoptime, start_station_id, end_station_id
+  FROM monthly WHERE bikeid IS NOT NULL AND starttime IS NOT NULL
+),
+pairs AS (
+  SELECT strftime(starttime, '%Y%m') AS start_month, start_station_id AS found_at,
+    lag(end_station_id) OVER (
+      PARTITION BY bikeid ORDER BY starttime, stoptime ASC NULLS LAST, source_file, line_no
+    ) AS left_at
+  FROM lines
+),
+ends AS (
+  SELECT start_month, left_at AS station_id, 1 AS taken FROM pairs WHERE left_at <> found_at
+  UNION ALL
+  SELECT start_month, found_at, 0 FROM pairs WHERE left_at <> found_at
+)
+SELECT start_month, station_id, CAST(sum(taken) AS BIGINT) AS taken_away, CAST(sum(1 - taken) AS BIGINT) AS brought_in
+FROM ends GROUP BY ALL"""
+
+SOURCE_LINES_WITH_DEFECTS = f"""WITH {_MONTHLY}
+SELECT DISTINCT source_file, line_no, period, [reason FOR reason IN [
+    CASE WHEN starttime IS NULL OR stoptime IS NULL THEN 'missing_times' END,
+    CASE WHEN stoptime < starttime THEN 'stop_before_start' END,
+    CASE WHEN start_station_id IS NULL OR end_station_id IS NULL THEN 'missing_station' END
+  ] IF reason IS NOT NULL] AS defects
+FROM monthly"""
+
+LAST_STATION_PER_BIKE = f"""WITH {_MONTHLY}
+SELECT bikeid, end_station_id AS station_id, stoptime AS since
+FROM monthly WHERE bikeid IS NOT NULL AND stoptime IS NOT NULL AND end_station_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY bikeid ORDER BY stoptime DESC, source_file DESC, line_no DESC) = 1"""

@@ -17,6 +17,7 @@ from velostat.operators import kpis as K
 from velostat.operators import reports as R
 from velostat.plans import jobs as J
 from velostat.session import fresh_folder
+from velostat.sources import catalog as Cat
 from velostat.sources import csv_lines as C
 from velostat.sources import enriched as Enr
 from velostat.sources import kpi_file as Kf
@@ -130,6 +131,21 @@ def publish_trip_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.publish_trip_catalog(spark, layout, _table_name("trips_final"), periods, registrations)
 
 
+def create_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich, declare the catalog table and attach the months; its columns and how many values each holds."""
+    layout, table = _layout(spark, "declare"), _table_name("trips_final")
+    J.enrich_monthly_files(read_trip_rows(spark, data_dir), layout.enriched, AS_OF_YEAR)
+    J.register_month_partitions(spark, layout, table, J.stored_periods(spark, layout.enriched), report=False)
+    return Cat.described_columns(spark, table)
+
+
+def publish_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish clean trips and set defective ones aside; every source line with its defects."""
+    layout = _layout(spark, "clean")
+    trips = read_trip_rows(spark, data_dir)
+    return J.publish_clean_trips(trips, layout.path("clean"), layout.path("defective"), AS_OF_YEAR)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole refresh into a fresh folder; the summary report rows."""
     layout = _layout(spark, "refresh")
@@ -198,6 +214,14 @@ def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_indicators(spark, f"{folder}/indicators")
 
 
+def stream_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``trip_rows`` until caught up; the last known station of every bike."""
+    folder = fresh_folder(spark, "stream-positions")
+    rows = S.trip_rows_stream(spark, _trip_rows_glob(data_dir))
+    S.start_position_stream(rows, f"{folder}/positions", f"{folder}/checkpoint").awaitTermination()
+    return S.read_positions(spark, f"{folder}/positions")
+
+
 def stream_raw_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-parse ``trip_lines`` until caught up; the parsed rows."""
     folder = fresh_folder(spark, "stream-lines")

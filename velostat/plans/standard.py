@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from velostat.functions import names as N
 from velostat.functions.age import rider_age as age_of
 from velostat.operators import approx as A
+from velostat.operators import demand as D
 from velostat.operators import enrich as E
 from velostat.operators import kpi_text as X
 from velostat.operators import kpis as K
@@ -295,3 +296,13 @@ def monthly_kpis_from_raw_lines(spark: SparkSession, data_dir: str, as_of_year:
 def monthly_kpis_from_archives(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Indicator records from the monthly members of zipped exports."""
     return K.monthly_kpis(E.enrich_trips(scan_zip_archives(spark, data_dir), as_of_year), one_pass=True)
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes carried between stations without a trip, per month and station."""
+    return Ro.bike_relocations(read_monthly_trips(spark, data_dir))
+
+
+def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected trips per start station in the latest month, beside the actual ones and last year's."""
+    return D.forecast_station_demand(read_monthly_trips(spark, data_dir))

@@ -52,6 +52,13 @@ def _named(key: tuple | None) -> Iterator[None]:
         raise ValueError(f"{key[0]}: member {key[2]} is damaged: {error}") from error
 
 
+def _opened(name: str, content: bytes) -> zipfile.ZipFile:
+    try:
+        return zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile as error:
+        raise ValueError(f"{name} is damaged: {error}") from error
+
+
 def _base_name(member: str) -> str:
     return member.rsplit("/", 1)[-1]
 
@@ -61,7 +68,7 @@ def _member_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for name, content in zip(batch["archive_name"], batch["content"]):
             view = memoryview(content)
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            with _opened(name, content) as archive:
                 for index, info in enumerate(archive.infolist()):
                     if info.is_dir() or not _MONTHLY_MEMBER.fullmatch(_base_name(info.filename)):
                         continue

@@ -16,8 +16,8 @@ from velostat.functions.names import partition_date_values
 
 PARTITION_COLUMNS = ["partition_year", "partition_month", "partition_day"]
 
-# Column declarations of the catalog table, in file order: the 13 published
-# columns under their narrow catalog types, then the source-line columns.
+# Column declarations of the catalog table: the 13 published columns, in file order, under their narrow
+# catalog types.  The source-line columns that follow them in the files are not part of the table.
 CATALOG_COLUMNS = [
     ("tripduration", "INT"),
     ("start_station_id", "INT"),
@@ -32,8 +32,6 @@ CATALOG_COLUMNS = [
     ("timeslot_2", "DECIMAL(1,0)"),
     ("timeslot_3", "DECIMAL(1,0)"),
     ("timeslot_4", "DECIMAL(1,0)"),
-    ("source_file", "STRING"),
-    ("line_no", "BIGINT"),
 ]
 
 
@@ -53,6 +51,22 @@ def create_external_table(spark: SparkSession, table: str, location: str) -> Non
     )
 
 
+def described_columns(spark: SparkSession, table: str) -> DataFrame:
+    """One row per column of the table: position, name, type, whether it is a partition column, and its values."""
+    trips = spark.table(table)
+    columns = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(dtype).alias("data_type"),
+            F.lit(name in PARTITION_COLUMNS).alias("is_partition"),
+            F.count(name).alias("filled"),
+        )
+        for position, (name, dtype) in enumerate(trips.dtypes, 1)
+    ]
+    return trips.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def _spec(year: int, month: int, day: int) -> str:
     return f"partition_year={int(year)}, partition_month={int(month)}, partition_day={int(day)}"
 

@@ -83,13 +83,13 @@ STORED_SCHEMA = T.StructType(
 )
 
 
-def write_enriched_csv(published: DataFrame, root: str) -> None:
-    """Write published trips under ``root``, replacing only the periods they contain."""
+def write_enriched_csv(published: DataFrame, root: str, replace_all: bool = False) -> None:
+    """Write published trips under ``root``, replacing only the periods they contain, or all with ``replace_all``."""
     (
         one_line_texts(published.select(*STORED_COLUMNS, "period"))
         .hint("rebalance", "period")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .options(**TABLE_OPTIONS)
         .partitionBy("period")

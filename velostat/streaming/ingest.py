@@ -9,6 +9,9 @@
   streaming state and rewrites the small per-period table every batch.  No
   watermark is used: a late row still counts for its file's month, and the
   state is a handful of counters per month, so it stays small.
+* ``start_position_stream`` writes each batch's last trip per bike under the
+  batch's id; reading takes the latest over all batches, so a late trip never
+  replaces a later one, and readers never meet a table that is being replaced.
 
 Every query judges rows on their own content, so results do not depend on
 how the input is cut into batches.
@@ -17,6 +20,7 @@ how the input is cut into batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velostat.operators import enrich as E
@@ -130,3 +134,32 @@ def read_indicators(spark: SparkSession, out_path: str) -> DataFrame:
     """Finished indicators from the table the indicator stream keeps current."""
     sums = spark.read.parquet(out_path)
     return sums.withColumns(K.finished_indicators()).select(*KPI_OUTPUT)
+
+
+def _last_trips(ends: DataFrame) -> DataFrame:
+    """Of each bike the trip end with the latest ``stoptime``, then the greatest ``source_file`` and ``line_no``."""
+    last = F.max(F.struct("stoptime", "source_file", "line_no", "end_station_id")).alias("last")
+    return ends.groupBy("bikeid").agg(last).select("bikeid", "last.*")
+
+
+def start_position_stream(
+    rows: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Keep the last known station of every bike; trips without bike, stop time or end station are skipped."""
+    ended = monthly_rows(rows).where("bikeid is not null and stoptime is not null and end_station_id is not null")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _last_trips(batch).write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+
+    writer = ended.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_positions(spark: SparkSession, out_root: str) -> DataFrame:
+    """Where each bike was last put down, and since when; also while the stream runs."""
+    last = _last_trips(spark.read.option("basePath", out_root).parquet(f"{out_root}/batch=*"))
+    return last.select("bikeid", F.col("end_station_id").alias("station_id"), F.col("stoptime").alias("since"))
