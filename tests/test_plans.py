@@ -44,3 +44,8 @@ def test_plan_shape_does_not_grow_with_months(spark, sf001):
 
 def test_rankings_are_cut_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(standard.monthly_kpis(spark, sf001))
+
+
+def test_both_station_sides_come_from_one_scan(spark, sf001):
+    for query in (standard.station_name_lookup, standard.station_name_variants):
+        assert len(re.findall(r"\(\d+\) Scan parquet", _plan(query(spark, sf001)).partition("\n\n")[2])) == 1

@@ -220,17 +220,23 @@ def top_end_stations(trips: DataFrame, k: int = TOP_K) -> DataFrame:
     return r.select("period", "rank", "end_station_id", "name", "trips")
 
 
+def station_sides(trips: DataFrame) -> DataFrame:
+    """Each trip as a start row and an end row: period, side, station id and name."""
+    sides = [
+        F.struct(
+            F.lit(side).alias("side"),
+            F.col(f"{side}_station_id").alias("station_id"),
+            F.col(f"{side}_station_name").alias("name"),
+        )
+        for side in ("start", "end")
+    ]
+    return trips.select("period", F.inline(F.array(*sides)))
+
+
 def station_name_lookup(trips: DataFrame) -> DataFrame:
     """One name per (period, side, station id): the smallest non-NULL name on that side."""
-    sides = []
-    for side in ("start", "end"):
-        keyed = trips.withColumn("station_id", F.col(f"{side}_station_id"))
-        sides.append(
-            named_counts(keyed, ["period", "station_id"], f"{side}_station_name").select(
-                "period", F.lit(side).alias("side"), "station_id", F.col("name").alias("station_name")
-            )
-        )
-    return sides[0].unionByName(sides[1])
+    named = named_counts(station_sides(trips), ["period", "side", "station_id"], "name")
+    return named.select("period", "side", "station_id", F.col("name").alias("station_name"))
 
 
 def _ranked_list(ranked: DataFrame, fields: dict[str, str], alias: str) -> DataFrame:

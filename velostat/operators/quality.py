@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from velostat.functions.age import readable_birth_year
 from velostat.functions.names import is_monthly_file, month_bounds
 from velostat.operators.enrich import distance_column
+from velostat.operators.kpis import station_sides
 
 
 def off_period_trips(monthly: DataFrame) -> DataFrame:
@@ -35,18 +36,8 @@ def station_name_variants(monthly: DataFrame) -> DataFrame:
     Distinct (period, side, id, name) tuples are formed by a partial
     aggregate first, so the final lists hold only distinct spellings.
     """
-    sides = []
-    for side in ("start", "end"):
-        sides.append(
-            monthly.where(F.col(f"{side}_station_id").isNotNull() & F.col(f"{side}_station_name").isNotNull())
-            .select(
-                "period",
-                F.lit(side).alias("side"),
-                F.col(f"{side}_station_id").alias("station_id"),
-                F.col(f"{side}_station_name").alias("name"),
-            )
-        )
-    distinct_names = sides[0].unionByName(sides[1]).distinct()
+    named = station_sides(monthly).where(F.col("station_id").isNotNull() & F.col("name").isNotNull())
+    distinct_names = named.distinct()
     grouped = distinct_names.groupBy("period", "side", "station_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_names"), F.sort_array(F.collect_list("name")).alias("names")
     )
