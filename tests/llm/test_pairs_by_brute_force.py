@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from texts_made_up import documents, odd_texts, prose, words
@@ -92,6 +93,13 @@ def test_repeated_passages(spark, monkeypatch, chunk):
     assert suffixes.repeated_passages(documents(spark, [None, "", "short"])).collect() == []
 
 
+def test_passages_that_begin_alike_are_told_apart_by_their_whole_hash():
+    same_start = np.array([7, 7], np.int64), np.array([1, 2], np.int64), np.array([0, 0], np.int64)
+    for other, found in [(5, 2), (5 + 2**32, 0), (6, 0)]:
+        passages = pa.array([np.array([h], "<u8").tobytes() for h in (5, other)], pa.binary())
+        assert suffixes.repeats(*same_start, passages, [], min_words=50).num_rows == found
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE", 100)
     rng = np.random.default_rng(0)

@@ -88,8 +88,8 @@ def sparse_suffixes(doc_ids: list[int], texts: list[bytes], min_words: int) -> p
     cuts = np.flatnonzero(np.concatenate([[True], starts[1:] != starts[:-1]]))
     starts, chosen = starts[cuts], passages[cuts]
     prefix = stretch_hashes(words, starts, starts + min_words - STRETCH + 1, WORD_BASE)
-    around = stretch_hashes(words, passages, passages + min_words, WORD_BASE).astype("<u4")
-    borders = (4 * np.append(cuts, len(passages))).astype(np.int32)
+    around = stretch_hashes(words, passages, passages + min_words, WORD_BASE).astype("<u8")
+    borders = (8 * np.append(cuts, len(passages))).astype(np.int32)
     text = owner[chosen]
     columns = [
         pa.array(prefix.view(np.int64)),
@@ -127,8 +127,8 @@ def repeats(prefix, doc_id, first_word, passages: pa.Array, open_prefixes: list[
     another task: their passages not yet found twice are returned one by one,
     and one of each that was, for a last comparison.
     """
-    offsets = np.frombuffer(passages.buffers()[1], np.int32)[passages.offset : passages.offset + len(passages) + 1] // 4
-    hashes = np.frombuffer(passages.buffers()[2] or b"", "<u4")[offsets[0] : offsets[-1]]
+    offsets = np.frombuffer(passages.buffers()[1], np.int32)[passages.offset : passages.offset + len(passages) + 1] // 8
+    hashes = np.frombuffer(passages.buffers()[2] or b"", "<u8")[offsets[0] : offsets[-1]]
     sizes = np.diff(offsets)
     run = np.cumsum(np.concatenate([[0], prefix[1:] != prefix[:-1]]))
     is_open = np.isin(prefix, open_prefixes)
@@ -136,10 +136,9 @@ def repeats(prefix, doc_id, first_word, passages: pa.Array, open_prefixes: list[
     row = np.repeat(np.arange(len(prefix)), sizes)
     at = np.arange(len(row)) - np.repeat(offsets[:-1] - offsets[0], sizes)
     kept = ~alone[row]
-    row, at, hashes = row[kept], at[kept], hashes[kept]
-    passage = run[row].astype(np.uint64) << np.uint64(32) | hashes
+    row, at, passage = row[kept], at[kept], hashes[kept]
     order = np.lexsort([doc_id[row], passage])
-    row, at, passage, hashes = row[order], at[order], passage[order], hashes[order]
+    row, at, passage = row[order], at[order], passage[order]
     new = np.concatenate([[True], passage[1:] != passage[:-1]])[: len(row)]
     group = np.cumsum(new) - 1
     last = np.concatenate([np.flatnonzero(new)[1:], [len(row)]])[: len(np.flatnonzero(new))] - 1
@@ -156,7 +155,7 @@ def repeats(prefix, doc_id, first_word, passages: pa.Array, open_prefixes: list[
         "first_word": np.concatenate([start[head], first[rest]]),
         "end_word": np.concatenate([start[tail], first[rest]]) + min_words,
         "prefix": np.concatenate([np.zeros(len(head), np.int64), prefix[row[rest]]]),
-        "passage": np.concatenate([np.zeros(len(head), np.int64), hashes[rest].astype(np.int64)]),
+        "passage": np.concatenate([np.zeros(len(head), np.int64), passage[rest].view(np.int64)]),
         "repeated": np.concatenate([np.ones(len(head), bool), twice[rest]]),
         "open": np.concatenate([np.zeros(len(head), bool), np.ones(int(rest.sum()), bool)]),
     }
