@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows, normalise
-from velostat.plans import standard
+from velostat.plans import jobs, standard
 from velostat.session import fresh_folder
 from velostat.sources import csv_lines as C
+from velostat.sources.enriched import FilledByStream
 from velostat.sources.tables import read_table, read_trip_rows
 from velostat.streaming import ingest as S
 
@@ -34,6 +36,21 @@ def test_enrich_stream_restarts_without_loss_or_doubling(spark, sf001):
     assert_same_rows(got, [normalise(r) for r in standard.prune_trip_columns(spark, sf001).collect()])
 
 
+def test_streamed_folder_keeps_texts_and_refuses_batch_writes(spark, sf001):
+    work = fresh_folder(spark, "stream-texts-test")
+    names = ["", None, "a\nb\r\nc", '"q"', "  edges\t", "\\N"]  # made up for the test
+    trips = read_trip_rows(spark, sf001).where("source_file like '201601%'").limit(len(names)).collect()
+    rows = [{**r.asDict(), "line_no": i, "start_station_name": n} for i, (r, n) in enumerate(zip(trips, names))]
+    table = spark.createDataFrame(rows, read_trip_rows(spark, sf001).schema)
+    table.write.parquet(f"{work}/landing/part-0")
+    out = f"{work}/enriched"
+    S.start_enrich_stream(S.trip_rows_stream(spark, f"{work}/landing/*"), out, f"{work}/cp", 2021).awaitTermination()
+    with pytest.raises(FilledByStream):
+        jobs.refresh_single_month(table, out, "201601", 2021)
+    got = {r.line_no: r.start_station_name for r in S.read_streamed_enriched(spark, out).collect()}
+    assert got == dict(enumerate(names))
+
+
 def test_indicator_stream_restarts(spark, sf001):
     work = fresh_folder(spark, "stream-kpi-test")
     _land_parts(read_trip_rows(spark, sf001), f"{work}/src", 2)

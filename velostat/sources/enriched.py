@@ -14,6 +14,7 @@ file sizes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,8 +84,27 @@ STORED_SCHEMA = T.StructType(
 )
 
 
+class FilledByStream(ValueError):
+    """Raised before a batch job writes to a folder that belongs to a stream."""
+
+
+def refuse_stream_folder(spark: SparkSession, root: str) -> None:
+    """Fail if a stream has written to ``root``: readers follow its log of files, and would miss or seek replaced ones."""
+    try:
+        spark.read.text(f"{root}/_spark_metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    raise FilledByStream(f"{root} is filled by a stream; write months to another folder")
+
+
 def write_enriched_csv(published: DataFrame, root: str, replace_all: bool = False) -> None:
-    """Write published trips under ``root``, replacing only the periods they contain, or all with ``replace_all``."""
+    """Write published trips under ``root``, replacing only the periods they contain, or all with ``replace_all``.
+
+    A folder that a stream fills is refused.
+    """
+    refuse_stream_folder(published.sparkSession, root)
     (
         one_line_texts(published.select(*STORED_COLUMNS, "period"))
         .hint("rebalance", "period")

@@ -61,12 +61,15 @@ def start_enrich_stream(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Append enriched monthly rows to per-period CSV folders."""
+    """Append enriched monthly rows to per-period CSV folders.
+
+    The folder is the stream's own; the batch jobs refuse to write to it.
+    """
     published = E.prune_trip_columns(E.enrich_trips(monthly_rows(rows), as_of_year))
     writer = (
-        published.select(*Enr.STORED_COLUMNS, "period")
+        Enr.one_line_texts(published.select(*Enr.STORED_COLUMNS, "period"))
         .writeStream.format("csv")
-        .options(**Enr.CSV_OPTIONS)
+        .options(**Enr.TABLE_OPTIONS)
         .option("checkpointLocation", checkpoint)
         .partitionBy("period")
         .outputMode("append")
@@ -76,7 +79,7 @@ def start_enrich_stream(
 
 def read_streamed_enriched(spark: SparkSession, enriched_root: str) -> DataFrame:
     """Rows committed by the enrich stream (the sink's log lists only committed files)."""
-    stored = spark.read.schema(Enr.STORED_SCHEMA).options(**Enr.CSV_OPTIONS).csv(enriched_root)
+    stored = Enr.read_enriched_csv(spark, enriched_root)
     return stored.select("source_file", "line_no", "period", *E.PUBLISHED_COLUMNS)
 
 
