@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from texts_made_up import documents, odd_texts, prose, words
 
 from velostat.llm import components, neighbours, simhash, suffixes
@@ -102,6 +103,7 @@ def test_passages_that_begin_alike_are_told_apart_by_their_whole_hash():
 
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE", 100)
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
     rng = np.random.default_rng(0)
     good = rng.normal(size=(600, 24))
     good[200:400] = good[0]  # a vector that a third of the rows share
@@ -123,3 +125,23 @@ def test_nearest_vectors(spark, monkeypatch):
     assert np.mean(share) >= 0.9
     assert [i for i, _ in hits[0]] == list(range(200, 220))
     assert neighbours.nearest_neighbours(table.limit(0), table["vec_id"] == 0).collect() == []
+
+
+def neighbours_found(spark, ids, vectors, is_query):
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id bigint, embedding array<double>")
+    hits = defaultdict(list)
+    for r in sorted(neighbours.nearest_neighbours(table, is_query).collect(), key=lambda r: (r.query_id, r.rank)):
+        hits[r.query_id].append(r.vec_id)
+    return hits
+
+
+@pytest.mark.parametrize("block", [7, 8_000])
+def test_queries_whose_buckets_hold_too_few(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK", block)
+    few = np.random.default_rng(1).normal(size=(15, 64))
+    hits = neighbours_found(spark, range(15), few, F.col("vec_id") < 5)
+    assert {q: sorted(near) for q, near in hits.items()} == {q: [i for i in range(15) if i != q] for q in range(5)}
+    crowd = np.random.default_rng(2).normal(size=(300, 64)) / 100 + np.eye(64)[0]
+    crowd[0] = -np.eye(64)[0]
+    hits = neighbours_found(spark, range(300), crowd, F.col("vec_id") == 0)
+    assert hits[0] == (1 + np.argsort(-(crowd[1:] @ crowd[0]))[:20]).tolist()

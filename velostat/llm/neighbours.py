@@ -4,7 +4,8 @@ A vector is turned by a pseudo-rotation, three rounds of random signs and a
 Hadamard transform, and falls into the bucket of the signed axis it lies
 closest to.  Several tables use different signs.  A query looks into the buckets
 of its closest axes in every table, and all vectors found there are ranked by
-their exact inner product.
+their exact inner product.  A query that finds too few there is compared with
+all vectors.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from velostat.llm.texts import written
 
 ROUNDS = 3
 TILE = 20_000  # vectors or queries of a bucket that are compared in one go
+BLOCK = 8_000  # vectors that are compared in one go without buckets
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -81,11 +83,15 @@ def tiled(entries: DataFrame) -> DataFrame:
         F.greatest(F.ceil(F.col("vectors") / TILE), F.lit(1)).cast("int").alias("vector_shares"),
         F.greatest(F.ceil(F.col("asks") / TILE), F.lit(1)).cast("int").alias("ask_shares"),
     )
+    return dealt(entries.join(shares, "bucket"))
+
+
+def dealt(entries: DataFrame) -> DataFrame:
+    """Deals each bucket into its ``vector_shares`` and ``ask_shares``, with a tile for every pair of them."""
     own = F.when(F.col("ask"), F.col("ask_shares")).otherwise(F.col("vector_shares"))
     others = F.when(F.col("ask"), F.col("vector_shares")).otherwise(F.col("ask_shares"))
     return (
-        entries.join(shares, "bucket")
-        .withColumn("share", F.pmod(F.xxhash64("id"), own).cast("int"))
+        entries.withColumn("share", F.pmod(F.xxhash64("id"), own).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .withColumn("ask_share", F.when(F.col("ask"), F.col("share")).otherwise(F.col("other")))
         .withColumn("vector_share", F.when(F.col("ask"), F.col("other")).otherwise(F.col("share")))
@@ -94,7 +100,7 @@ def tiled(entries: DataFrame) -> DataFrame:
 
 
 def nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
-    """The ``k`` vectors of a tile with the largest inner product for each of its queries, ties to smaller ids.
+    """The ``k`` ids of a tile with the largest inner product for each of its queries, ties to smaller ids.
 
     Products are added up component by component, so equal vectors score equal.
     """
@@ -109,7 +115,7 @@ def nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
         queries, asked = ids[ask], values[ask]
         for at in range(0, len(queries), step):
             part, rows = queries[at : at + step], asked[at : at + step]
-            score = np.zeros((len(part), len(own)))
+            score = np.zeros((len(part), vectors.shape[1]))
             for d, component in enumerate(vectors):
                 score += rows[:, d, None] * component
             score[part[:, None] == own] = -np.inf
@@ -121,6 +127,32 @@ def nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
     return pa.table(found, ["query_id", "vec_id", "score"])
 
 
+def compared(tiles: DataFrame, k: int) -> DataFrame:
+    """The nearest of each tile: ``query_id``, ``vec_id`` and ``score``."""
+    return tiles.groupBy("bucket", "ask_share", "vector_share").applyInArrow(
+        lambda tile: nearest_in_tile(tile, k), "query_id bigint, vec_id bigint, score double"
+    )
+
+
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of all that was found for a query, each id once."""
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = once.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def against_all(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Tiles in which each of the queries meets every vector."""
+    both = vectors.withColumn("ask", F.lit(False)).unionByName(queries.withColumn("ask", F.lit(True)))
+    shares = {
+        "bucket": F.lit(0).cast("bigint"),
+        "vector_shares": F.lit(-(-vectors.count() // BLOCK)),
+        "ask_shares": F.lit(max(1, -(-queries.count() // TILE))),
+    }
+    return dealt(both.withColumns(shares))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -132,23 +164,23 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Per query its ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product.
 
-    Ties go to the smaller id.  A query doesn't find rows with its own id, and
-    rows that repeat an id are one candidate.  Rows without an id, and vectors
-    that are null, zero, of another length than most, or hold null or non-finite
-    components take no part.
+    A query has fewer only if the table holds fewer other ids.  Ties go to the
+    smaller id.  A query doesn't find rows with its own id, and rows that repeat
+    an id are one candidate.  Rows without an id, and vectors that are null,
+    zero, of another length than most, or hold null or non-finite components
+    take no part.
     """
     length = vectors.agg(F.mode(F.size(F.col(vector_col))).alias("n")).first()["n"]
     given = vectors.select(
         F.col(id_col).cast("bigint").alias("id"), is_query.alias("ask"), F.col(vector_col).cast("array<double>").alias("vector")
     )
     sound = given.where(F.col("id").isNotNull() & usable(F.col("vector"), F.lit(length)))
-    entries = written(hashed(sound.withColumn("ask", F.coalesce("ask", F.lit(False))), tables, probes), "vector-buckets")
-    found = (
-        tiled(entries)
-        .groupBy("bucket", "ask_share", "vector_share")
-        .applyInArrow(lambda tile: nearest_in_tile(tile, k), "query_id bigint, vec_id bigint, score double")
-    )
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = once.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    distinct = written(sound.withColumn("ask", F.coalesce("ask", F.lit(False))).select("id", "ask", "vector"), "distinct-vectors")
+    entries = written(hashed(distinct, tables, probes), "vector-buckets")
+    near = written(ranked(compared(tiled(entries), k), k), "near-vectors")
+    wanted = min(k, distinct.select("id").distinct().count() - 1)
+    served = near.where(F.col("rank") == wanted).select(F.col("query_id").alias("id"))
+    short = written(distinct.where("ask").join(served, "id", "left_anti").select(*distinct.columns), "short-queries")
+    if wanted < 1 or short.isEmpty():
+        return near
+    return ranked(near.drop("rank").unionByName(compared(against_all(distinct, short), k)), k)
