@@ -145,3 +145,15 @@ def test_queries_whose_buckets_hold_too_few(spark, monkeypatch, block):
     crowd[0] = -np.eye(64)[0]
     hits = neighbours_found(spark, range(300), crowd, F.col("vec_id") == 0)
     assert hits[0] == (1 + np.argsort(-(crowd[1:] @ crowd[0]))[:20]).tolist()
+
+
+@pytest.mark.parametrize("block", [7, 8_000])
+@pytest.mark.parametrize("spread", [0, 0.001])
+def test_an_id_with_many_rows_takes_one_place(spark, monkeypatch, block, spread):
+    monkeypatch.setattr(neighbours, "BLOCK", block)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(100, 64)) / 50 + np.eye(64)[0]
+    vectors[1:41] = 2 * np.eye(64)[0] + spread * rng.normal(size=(40, 64))
+    ids = [0] + [1] * 40 + list(range(41, 100))
+    hits = neighbours_found(spark, ids, vectors, F.col("vec_id") == 0)
+    assert hits[0] == [1] + (41 + np.argsort(-(vectors[41:] @ vectors[0]))[:19]).tolist()

@@ -103,6 +103,7 @@ def nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
     """The ``k`` ids of a tile with the largest inner product for each of its queries, ties to smaller ids.
 
     Products are added up component by component, so equal vectors score equal.
+    An id with several vectors counts once, by the best of them.
     """
     ask = tile["ask"].to_numpy(zero_copy_only=False)
     ids = tile["id"].to_numpy()
@@ -112,12 +113,15 @@ def nearest_in_tile(tile: pa.Table, k: int) -> pa.Table:
         order = np.argsort(ids[~ask], kind="stable")
         own, vectors = ids[~ask][order], np.ascontiguousarray(values[~ask][order].T)
         step = max(1, 4_000_000 // len(own))
+        own, first = np.unique(own, return_index=True)
         queries, asked = ids[ask], values[ask]
         for at in range(0, len(queries), step):
             part, rows = queries[at : at + step], asked[at : at + step]
             score = np.zeros((len(part), vectors.shape[1]))
             for d, component in enumerate(vectors):
                 score += rows[:, d, None] * component
+            if len(own) < vectors.shape[1]:
+                score = np.maximum.reduceat(score, first, 1)
             score[part[:, None] == own] = -np.inf
             best = np.argsort(-score, 1, kind="stable")[:, :k]
             reached = np.take_along_axis(score, best, 1)
@@ -175,7 +179,8 @@ def nearest_neighbours(
         F.col(id_col).cast("bigint").alias("id"), is_query.alias("ask"), F.col(vector_col).cast("array<double>").alias("vector")
     )
     sound = given.where(F.col("id").isNotNull() & usable(F.col("vector"), F.lit(length)))
-    distinct = written(sound.withColumn("ask", F.coalesce("ask", F.lit(False))).select("id", "ask", "vector"), "distinct-vectors")
+    once = sound.groupBy("id", "vector").agg(F.coalesce(F.bool_or("ask"), F.lit(False)).alias("ask"))
+    distinct = written(once.select("id", "ask", "vector"), "distinct-vectors")
     entries = written(hashed(distinct, tables, probes), "vector-buckets")
     near = written(ranked(compared(tiled(entries), k), k), "near-vectors")
     wanted = min(k, distinct.select("id").distinct().count() - 1)
