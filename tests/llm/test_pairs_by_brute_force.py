@@ -157,3 +157,16 @@ def test_an_id_with_many_rows_takes_one_place(spark, monkeypatch, block, spread)
     ids = [0] + [1] * 40 + list(range(41, 100))
     hits = neighbours_found(spark, ids, vectors, F.col("vec_id") == 0)
     assert hits[0] == [1] + (41 + np.argsort(-(vectors[41:] @ vectors[0]))[:19]).tolist()
+
+
+@pytest.mark.parametrize("groups", [25, 250])
+def test_recall_with_default_settings(spark, groups):
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(groups, 64)), 40, 0) + 0.5 * rng.normal(size=(groups * 40, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = neighbours_found(spark, range(len(vectors)), vectors, F.col("vec_id") % 20 == 0)
+    score = vectors[::20] @ vectors.T
+    score[np.arange(len(score)), np.arange(len(score)) * 20] = -np.inf
+    best = np.argsort(-score, 1)[:, :20]
+    share = np.mean([len(set(hits[20 * i]) & set(want)) / 20 for i, want in enumerate(best.tolist())])
+    assert share >= (0.9 if len(vectors) > neighbours.BLOCK else 1)
