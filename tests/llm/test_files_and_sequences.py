@@ -137,6 +137,16 @@ def test_mix_meets_targets(spark):
     assert sorted(stream.collect()) == sorted(again.collect())
 
 
+def test_mix_keeps_documents_that_look_alike(spark):
+    rows = [(None, f"{i} two three", "a") for i in range(30)] + [(1, "same text", "b")] * 20 + [(2, "other text", "b")]
+    sizes = mixing.document_sizes(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    weights = mixing.cyclic_weights(sizes)
+    found = mixing.document_shares(sizes, weights, mixing.mix_sources(sizes, weights, block_words=16)).collect()
+    assert sorted((r.doc_id or 0, r.size) for r in found) == [(0, 3)] * 30 + [(1, 2)] * 20 + [(2, 2)]
+    assert {(r.source, r.source_size, r.target) for r in found} == {("a", 90, 44), ("b", 42, 88)}
+    assert [sum(r.taken for r in found if r.source == s) for s in "ab"] == [44, 88]
+
+
 def test_every_stretch_of_the_mix_holds_all_sources(spark):
     texts = [f"{i} " + "word " * 99 for i in range(400)]
     sizes = mixing.document_sizes(documents(spark, texts))

@@ -21,9 +21,14 @@ GROUP_DOCUMENTS = 8192  # documents of a source whose sizes are summed up in one
 
 
 def document_sizes(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` in words, written once.  Rows equal in all three are one document."""
+    """``doc_id``, ``source``, ``size`` in words and ``copy`` of every row, written once.
+
+    ``copy`` counts from 0 the rows that are equal in the other three.
+    """
     sizes = docs.select("doc_id", "source", F.size(words(F.col(text_col))).cast("long").alias("size"))
-    return written(sizes.distinct(), "document-sizes")
+    counted = sizes.groupBy("doc_id", "source", "size").agg(F.count("*").cast("int").alias("n"))
+    copies = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy")
+    return written(counted.select("doc_id", "source", "size", copies), "document-sizes")
 
 
 def cyclic_weights(sizes: DataFrame, cycle: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -77,7 +82,7 @@ def laid_out(sizes: DataFrame, seed: int) -> DataFrame:
     groups, so a large source is the work of many tasks.
     """
     groups = max(1, sizes.count() // GROUP_DOCUMENTS)
-    shuffled = sizes.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "size")).withColumn(
+    shuffled = sizes.withColumn("order", F.xxhash64(F.lit(seed) + F.col("copy"), "doc_id", "size")).withColumn(
         "group", F.pmod("order", F.lit(groups))
     )
     totals = shuffled.groupBy("source", "group").agg(F.sum("size").alias("group_size"))
@@ -85,7 +90,7 @@ def laid_out(sizes: DataFrame, seed: int) -> DataFrame:
     starts = totals.select(
         F.col("source").alias("of"), F.col("group").alias("in"), F.coalesce(F.sum("group_size").over(before), F.lit(0)).alias("start")
     )
-    inside = Window.partitionBy("source", "group").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "group").orderBy("order", "doc_id", "size", "copy").rowsBetween(Window.unboundedPreceding, -1)
     placed = shuffled.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     match = F.col("source").eqNullSafe(F.col("of")) & (F.col("group") == F.col("in"))
     return placed.join(starts, match).withColumn("at", F.col("start") + F.col("inside")).drop(
@@ -101,7 +106,7 @@ def van_der_corput(number: Column, bits: int) -> Column:
 def mix_sources(
     sizes: DataFrame, weights: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS, seed: int = 0
 ) -> DataFrame:
-    """The mixed stream: rows of ``slot``, ``doc_id``, ``source``, ``size``, ``round``, ``first_word``, ``n_words``.
+    """The mixed stream: rows of ``slot``, ``block_at``, the document, ``round``, ``first_word`` and ``n_words``.
 
     ``sizes`` comes from ``document_sizes``, ``weights`` has ``source``,
     ``source_size`` and a positive ``weight``.  Ordering by slot, then by
@@ -125,7 +130,7 @@ def mix_sources(
     return parts.select(
         van_der_corput(F.col("first_block") + F.col("block"), bits).alias("slot"),
         (part_begin - F.col("block") * block_words).alias("block_at"),
-        "doc_id", "source", "size", "round",
+        "doc_id", "source", "size", "copy", "round",
         (part_begin - F.col("begin")).alias("first_word"),
         (part_end - part_begin).alias("n_words"),
     )
@@ -133,13 +138,14 @@ def mix_sources(
 
 def document_shares(sizes: DataFrame, weights: DataFrame, stream: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Every document with its source's size and target and the words that the stream takes from it."""
-    taken = stream.groupBy("doc_id", "source", "size").agg(F.sum("n_words").alias("taken"))
+    taken = stream.groupBy("doc_id", "source", "size", "copy").agg(F.sum("n_words").alias("taken"))
     taken = taken.select(*[F.col(c).alias(f"mixed_{c}") for c in taken.columns])
     targets = source_targets(weights, max_repeats).select(F.col("source").alias("of"), "source_size", "target")
     same = (
         F.col("doc_id").eqNullSafe(F.col("mixed_doc_id"))
         & F.col("source").eqNullSafe(F.col("mixed_source"))
         & (F.col("size") == F.col("mixed_size"))
+        & (F.col("copy") == F.col("mixed_copy"))
     )
     return (
         sizes.join(taken, same, "left")
