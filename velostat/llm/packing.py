@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.llm.texts import written
@@ -61,7 +61,7 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return slots
 
 
-def ranked(pieces: DataFrame, key: list[str]) -> DataFrame:
+def ranked(pieces: DataFrame, key: list[str | Column]) -> DataFrame:
     """Adds ``rank``, from 0 within each length.  Pieces of a frequent length are ranked in many groups."""
     groups = max(1, pieces.count() // GROUP_PIECES)
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64(*key), F.lit(groups)))
@@ -77,7 +77,7 @@ def ranked(pieces: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def pack(pieces: DataFrame, capacity: int, key: list[str]) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, key: list[str | Column]) -> DataFrame:
     """All rows and columns of ``pieces`` with ``sequence_id`` and ``offset``.
 
     ``length`` must lie between 1 and ``capacity``; ``key`` names the columns
