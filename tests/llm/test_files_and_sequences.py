@@ -4,7 +4,7 @@ import gzip
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -147,6 +147,18 @@ def test_mix_keeps_documents_that_look_alike(spark):
     assert [sum(r.taken for r in found if r.source == s) for s in "ab"] == [44, 88]
 
 
+def test_whole_documents_pass_over_one_that_does_not_fit(spark):
+    long, short, other = 10_000, 20, 100
+    rows = [(0, "a", long, 0)] + [(i, "a", short, 0) for i in range(1, 101)] + [(i, "b", other, 0) for i in range(200, 240)]
+    sizes = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, copy int")
+    weights = spark.createDataFrame([("a", 12_000, 1.0), ("b", 4_000, 3.0)], "source string, source_size bigint, weight double")
+    for seed in range(3):  # the long document comes at different places
+        times = Counter(r.doc_id for r in mixing.whole_documents(sizes, weights, seed=seed).collect())
+        assert times[0] == 0
+        assert abs(sum(short * times[i] for i in range(1, 101)) - 4_000) <= short
+        assert all(times[i] == 3 for i in range(200, 240))
+
+
 def test_every_stretch_of_the_mix_holds_all_sources(spark):
     texts = [f"{i} " + "word " * 99 for i in range(400)]
     sizes = mixing.document_sizes(documents(spark, texts))

@@ -152,3 +152,39 @@ def document_shares(sizes: DataFrame, weights: DataFrame, stream: DataFrame, max
         .join(targets, F.col("source").eqNullSafe(F.col("of")))
         .select("doc_id", "source", "size", "source_size", "target", F.coalesce("mixed_taken", F.lit(0)).alias("taken"))
     )
+
+
+def whole_documents(sizes: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
+    """The mix in whole documents: ``doc_id`` and ``copy`` once for each time that a document is taken.
+
+    A source is read in shuffled order, in full as often as its target allows.
+    After that a document is taken if at least half of it fits into what is left
+    of the target, else passed over for the next ones, until less than a
+    hundredth of the target is missing.  None is taken over ``max_repeats`` times.
+    """
+    goals = source_targets(weights, max_repeats).where("source_size > 0").withColumn("goal", F.round("target").cast("long"))
+    gaps = written(
+        goals.selectExpr("source of", "goal", "goal div source_size readings", "goal % source_size gap"), "source-gaps"
+    )
+    same = F.col("source").eqNullSafe(F.col("of"))
+    read = sizes.where("size > 0")
+    in_full = F.explode(F.array_repeat(F.lit(0), F.col("readings").cast("int")))
+    taken = read.join(gaps, same).select("doc_id", "copy", in_full.alias("reading")).drop("reading")
+    for again in range(max_repeats):
+        left = read
+        while True:
+            missing = gaps.where((100 * F.col("gap") > F.col("goal")) & (F.col("readings") + again < max_repeats))
+            if missing.isEmpty():
+                return taken
+            fitting = left.join(missing, same).where("size <= 2 * gap").select(*sizes.columns, "gap")
+            placed = written(laid_out(fitting, seed).withColumn("fits", F.expr("2 * at + size <= 2 * gap")), "gap-documents")
+            added = placed.where("fits")
+            filled = added.groupBy(F.col("source").alias("by")).agg(F.sum("size").alias("filled"))
+            if added.isEmpty():
+                break
+            taken = taken.unionByName(added.select("doc_id", "copy"))
+            rest = F.col("gap") - F.coalesce("filled", F.lit(0))
+            joined = gaps.join(filled, F.col("of").eqNullSafe(F.col("by")), "left")
+            gaps = written(joined.select("of", "goal", "readings", rest.alias("gap")), "source-gaps")
+            left = placed.where("not fits").select(*sizes.columns)
+    return taken
