@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostat.llm import id_files, line_dedup, mixing, neighbours, packing, pii, quality, simhash, suffixes, tokens, warc
+from velostat.llm import id_files, line_dedup, mixing, neighbours, packing, phrases, pii, quality, simhash, suffixes, tokens, toxicity, warc
 from velostat.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -95,3 +95,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents written as packed token ids in id order and read back: place, length and checksum of each."""
     return id_files.round_trip(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), n=2000)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from three quarters of the labels; the rest are held out for testing."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    classifier = toxicity.fit_classifier(documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.toxicity(documents(spark, data_dir), classifier)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
