@@ -17,6 +17,7 @@ from velostat.sources import archives as Z
 from velostat.sources import catalog as Cat
 from velostat.sources import csv_lines as C
 from velostat.sources import enriched as Enr
+from velostat.sources.landing import land_raw_files, landed_counts
 from velostat.sources.tables import TRIP_HEADER, TRIP_ROWS_SCHEMA, monthly_rows, read_trip_rows
 
 LINE = "60,2016-01-01 10:00:00.123456789,2016-01-01 10:01:00,1,{name},40,-73,2,B,40,-73,9,Customer,1980,1"
@@ -33,9 +34,10 @@ def test_long_quoted_fields_and_fine_fractions(spark):
 def test_bad_lines_are_written(spark):
     lines = [("201601-city-tripdata.csv", 2, LINE.format(name="A")), ("201601-city-tripdata.csv", 3, "a,b")]
     path = fresh_folder(spark, "bad")
-    trips = C.set_aside_bad_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"), path)
-    assert trips.count() == 1
-    assert [(r.line_no, r.n_fields, r.line) for r in spark.read.parquet(path).collect()] == [(3, 2, "a,b")]
+    given = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    trips = C.parse_once(given, f"{path}/lines", f"{path}/bad")
+    assert sorted(map(tuple, trips.collect())) == sorted(map(tuple, C.scan_raw_csv(given).collect()))
+    assert [(r.line_no, r.n_fields, r.line) for r in spark.read.parquet(f"{path}/bad").collect()] == [(3, 2, "a,b")]
 
 
 def test_a_late_file_keeps_its_months_other_rows(spark, sf001):
@@ -132,3 +134,19 @@ def test_enrichment_of_published_trips_is_rebalanced_not_collected(spark, sf001)
     Enr.write_enriched_csv(published, root)
     files = spark.read.text(root).select(F.input_file_name().alias("f"), "period").distinct().groupBy("period").count()
     assert files.agg(F.max("count")).first()[0] == 1
+
+
+def test_files_of_impossible_months_take_part(spark, sf001):
+    """Months 13 and 00 and a year below 1000 are made up for the test."""
+    monthly = read_trip_rows(spark, sf001).where("source_file like '201601-%'")
+    odd = [monthly.limit(5).withColumn("source_file", F.lit(f"{p}-city-tripdata.csv")) for p in ("201613", "201600", "000112")]
+    trips = monthly.unionByName(odd[0]).unionByName(odd[1]).unionByName(odd[2])
+    layout, table = J.Layout(fresh_folder(spark, "odd-months")), f"trips_{uuid.uuid4().hex[:8]}"
+    first, second = (sorted(map(str, J.full_refresh(trips, layout, table, None, 2021).collect())) for _ in range(2))
+    assert first == second and len(first) == 4
+    specs = {(r.partition_year, r.partition_month, r.partition_day) for r in Cat.registered_specs(spark, table).collect()}
+    assert specs == {(2016, 1, 1), (2016, 13, 1), (2016, 0, 1), (1, 12, 1)}
+    land_raw_files(trips, layout.raw)
+    assert {(r.period, r.rows) for r in landed_counts(spark, layout.raw).collect()} == {
+        ("201601", monthly.count()), ("201613", 5), ("201600", 5), ("000112", 5)
+    }

@@ -1,6 +1,8 @@
 """Streaming queries stopped and restarted over input that arrives in parts."""
 
 import os
+from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +12,9 @@ from velostat.plans import jobs, standard
 from velostat.session import fresh_folder
 from velostat.sources import csv_lines as C
 from velostat.sources.enriched import FilledByStream
-from velostat.sources.tables import read_table, read_trip_rows
+from velostat.sources.tables import monthly_rows, read_table, read_trip_rows
 from velostat.streaming import ingest as S
+from velostat.streaming import merged
 
 
 def _land_parts(df, folder, parts):
@@ -80,3 +83,33 @@ def test_line_ingest_restarts_with_same_side_output(spark, sf001):
     bad = [normalise(r) for r in S.read_ingested(spark, f"{work}/out", "quarantine").collect()]
     assert_same_rows(parsed, [normalise(r) for r in C.scan_raw_csv(lines).collect()])
     assert_same_rows(bad, [normalise(r) for r in C.quarantine_bad_lines(lines).collect()])
+
+
+@pytest.mark.parametrize("block", [2, 100])
+def test_merged_streams_with_late_parts_and_restarts(spark, sf001, monkeypatch, block):
+    """Each part arrives after the stream has stopped, the latest trips first, and one batch is written twice."""
+    monkeypatch.setattr(merged, "BLOCK", block)
+    work = fresh_folder(spark, "stream-merged-test")
+    trips = read_trip_rows(spark, sf001)
+    landing = f"{work}/landing"
+    bounds = ["201701", "201607", "201601", "2015", ""]
+    seen: list[int] = []
+    for i, (low, high) in enumerate(zip(bounds, ["9", *bounds])):
+        trips.where((F.col("source_file") >= low) & (F.col("source_file") < high)).coalesce(1).write.parquet(f"{landing}/part-{i}")
+        S.start_demand_stream(S.trip_rows_stream(spark, f"{landing}/*"), f"{work}/demand", f"{work}/cp-demand").awaitTermination()
+        S.start_position_stream(S.trip_rows_stream(spark, f"{landing}/*"), f"{work}/positions", f"{work}/cp-positions").awaitTermination()
+        seen.append(S.read_hourly_demand(spark, f"{work}/demand").agg(F.sum("departures")).first()[0])
+        if i == 2:  # as if the stream had stopped between writing the batch and noting it as done
+            for name in ("2", ".2.crc"):
+                os.remove(f"{work}/cp-demand/commits/{name}")
+    rows = [r for r in monthly_rows(trips).collect()]
+    demand = Counter((r.start_station_id, r.starttime.replace(minute=0, second=0, microsecond=0)) for r in rows if r.starttime and r.start_station_id is not None)
+    got = {(r.start_station_id, r.hour): r.departures for r in S.read_hourly_demand(spark, f"{work}/demand").collect()}
+    assert got == demand and seen == sorted(seen)
+    last: dict = {}
+    for r in rows:
+        if None not in (r.bikeid, r.stoptime, r.end_station_id):
+            last[r.bikeid] = max(last.get(r.bikeid, (datetime.min,)), (r.stoptime, r.source_file, r.line_no, r.end_station_id))
+    positions = {r.bikeid: (r.station_id, r.since) for r in S.read_positions(spark, f"{work}/positions").collect()}
+    assert positions == {bike: (trip[3], trip[0]) for bike, trip in last.items()}
+    assert S.read_hourly_demand(spark, f"{work}/nothing-yet").collect() == []

@@ -27,6 +27,11 @@ def _clock(ts: Column) -> Column:
     )
 
 
+def hour_start(time: Column | str) -> Column:
+    """The full hour that the wall-clock time lies in."""
+    return F.to_date(time).cast("timestamp_ntz") + F.hour(time) * F.expr("INTERVAL '1' HOUR")
+
+
 def time_slot_flags(start: Column, stop: Column) -> list[Column]:
     """Four 0/1 integer columns, one per slot; all 0 when start or stop is NULL.
 

@@ -325,7 +325,11 @@ def ranked_parts(enriched: DataFrame, k: int = TOP_K, with_month: bool = True) -
     smallest name - and ranked within (period, part) by trips, then key with
     NULL last; bikes and stations keep their first ``k`` ranks, ages all.
     """
-    groups = kpi_groups(enriched, with_month)
+    return ranked_groups(kpi_groups(enriched, with_month), k, with_month)
+
+
+def ranked_groups(groups: DataFrame, k: int = TOP_K, with_month: bool = True) -> DataFrame:
+    """The rows of ``kpi_groups``, also those of several tables together, merged and ranked."""
     sum_columns = SUM_COLUMNS if with_month else ["trips"]
     part = F.col("part")
     key = (
@@ -344,14 +348,12 @@ def ranked_parts(enriched: DataFrame, k: int = TOP_K, with_month: bool = True) -
     )
 
 
-def _one_pass_parts(enriched: DataFrame, k: int, with_month: bool = True) -> DataFrame:
-    """Scalar sums and the four lists per period, from one scan, as one chain of steps.
+def _gathered_parts(ranked: DataFrame, with_month: bool = True) -> DataFrame:
+    """Scalar sums and the four lists per period from ranked rows.
 
-    The ranked rows of ``ranked_parts`` are gathered per period by a single
-    aggregate.  Nothing branches, so the source is read once and nothing is
-    materialised.
+    They are gathered by a single aggregate.  Nothing branches, so the source is
+    read once and nothing is materialised.
     """
-    ranked = ranked_parts(enriched, k, with_month)
     part = F.col("part")
 
     def gathered(which: str, fields: dict[str, str]) -> Column:
@@ -386,6 +388,17 @@ def _record(joined: DataFrame) -> DataFrame:
     )
 
 
+def kpi_groups_of_files(enriched: DataFrame) -> DataFrame:
+    """``kpi_groups`` of every ``source_file`` instead of every month."""
+    by_file = kpi_groups(enriched.withColumn("period", F.col("source_file")))
+    return by_file.withColumnRenamed("period", "source_file")
+
+
+def monthly_kpis_of_groups(groups: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The records of ``monthly_kpis`` from rows of ``kpi_groups``; a month may have several sets of them."""
+    return _record(_gathered_parts(ranked_groups(groups, k)).withColumns(finished_indicators()))
+
+
 def monthly_kpis(enriched: DataFrame, k: int = TOP_K, one_pass: bool = False) -> DataFrame:
     """One record per period: means, gender shares, full age list, top bikes and stations, slot shares.
 
@@ -404,6 +417,6 @@ def monthly_kpis(enriched: DataFrame, k: int = TOP_K, one_pass: bool = False) ->
     The per-month results are small and are joined on ``period``.
     """
     if one_pass:
-        return _record(_one_pass_parts(enriched, k).withColumns(finished_indicators()))
+        return monthly_kpis_of_groups(kpi_groups(enriched), k)
     lists = kpi_lists(enriched, list(LIST_TYPES), k)
     return _record(scalar_indicators(enriched).join(lists, "period", "left"))

@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velostat.functions.names import MONTHLY_FILE, is_monthly_file
+from velostat.functions.names import MONTHLY_FILE, is_monthly_file, period_of_monthly_file
 from velostat.operators import enrich as E
 from velostat.operators import kpis as K
 from velostat.operators import quality as Q
 from velostat.operators import reports as R
+from velostat.operators.stations import station_register
 from velostat.session import cut_lineage, fresh_folder
 from velostat.sources import catalog as Cat
 from velostat.sources import csv_lines as C
@@ -134,6 +135,27 @@ def compute_monthly_kpis(
     return Kf.scan_kpi_csv(spark, kpi_path)
 
 
+def update_monthly_kpis(trips: DataFrame, parts_root: str, as_of_year: int | None = None) -> DataFrame:
+    """Bring the monthly records up to date with new or corrected files, without reading any earlier trips.
+
+    ``trips`` holds these files as a whole.  Each file's counts and sums are
+    stored under its name in ``parts_root``, where a corrected file replaces its
+    own; all files' together give the records.  The order in which files arrive
+    makes no difference.  Ages need the same ``as_of_year`` in every run.
+    """
+    require_monthly_files(trips)
+    parts = K.kpi_groups_of_files(E.enrich_trips(monthly_rows(trips), as_of_year))
+    parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(parts_root)
+    stored = trips.sparkSession.read.schema(parts.schema).parquet(parts_root)
+    return K.monthly_kpis_of_groups(stored.withColumn("period", period_of_monthly_file("source_file")))
+
+
+def publish_station_register(trips: DataFrame, path: str) -> DataFrame:
+    """Store the register of stations, their names and places over time, in place of the previous one."""
+    station_register(monthly_rows(trips)).write.mode("overwrite").parquet(path)
+    return trips.sparkSession.read.parquet(path)
+
+
 def upsert_month_kpis(spark: SparkSession, enriched_root: str, kpi_path: str, period: str) -> DataFrame:
     """Recompute one period's record and merge it into the KPI file by period.
 
@@ -339,11 +361,10 @@ def refresh_from_files(
     ``file_names``, only the months of these files are done again.
     """
     lines = trip_file_lines(spark, folder, None if file_names is None else periods_of(file_names))
-    parsed = fresh_folder(spark, "parsed-trips")
-    C.scan_raw_csv(lines).drop("period").withColumnRenamed("file_name", "source_file").write.parquet(parsed)
-    trips = spark.read.parquet(parsed)
+    folder = fresh_folder(spark, "parsed-trips")
+    trips = C.parse_once(lines, f"{folder}/lines", f"{folder}/quarantine").drop("period").withColumnRenamed("file_name", "source_file")
     require_monthly_files(trips, file_names)
-    C.quarantine_bad_lines(lines).write.mode("overwrite").parquet(layout.path("quarantine"))
+    spark.read.parquet(f"{folder}/quarantine").write.mode("overwrite").parquet(layout.path("quarantine"))
     return full_refresh(trips, layout, table, registrations, as_of_year, file_names)
 
 

@@ -65,7 +65,7 @@ def scan_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows parsed from ``trip_lines``; the bad lines go to a folder of their own."""
     folder = fresh_folder(spark, "raw-lines")
-    return C.set_aside_bad_lines(read_table(spark, data_dir, "trip_lines"), f"{folder}/quarantine")
+    return C.parse_once(read_table(spark, data_dir, "trip_lines"), f"{folder}/lines", f"{folder}/quarantine")
 
 
 def monthly_kpis_from_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +146,11 @@ def publish_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.publish_clean_trips(trips, layout.path("clean"), layout.path("defective"), AS_OF_YEAR)
 
 
+def build_station_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the station register; its rows."""
+    return J.publish_station_register(read_trip_rows(spark, data_dir), _layout(spark, "register").path("stations"))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole refresh into a fresh folder; the summary report rows."""
     layout = _layout(spark, "refresh")
@@ -222,6 +227,14 @@ def stream_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_positions(spark, f"{folder}/positions")
 
 
+def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``trip_rows`` until caught up; departures per start station and hour."""
+    folder = fresh_folder(spark, "stream-demand")
+    rows = S.trip_rows_stream(spark, _trip_rows_glob(data_dir))
+    S.start_demand_stream(rows, f"{folder}/demand", f"{folder}/checkpoint").awaitTermination()
+    return S.read_hourly_demand(spark, f"{folder}/demand")
+
+
 def stream_raw_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-parse ``trip_lines`` until caught up; the parsed rows."""
     folder = fresh_folder(spark, "stream-lines")

@@ -16,12 +16,14 @@ from velostat.functions.age import rider_age as age_of
 from velostat.operators import approx as A
 from velostat.operators import demand as D
 from velostat.operators import enrich as E
+from velostat.operators import fleet as Fl
 from velostat.operators import kpi_text as X
 from velostat.operators import kpis as K
 from velostat.operators import quality as Q
 from velostat.operators import reports as R
 from velostat.operators import rollups as U
 from velostat.operators import routes as Ro
+from velostat.operators import stations as St
 from velostat.sources import archives as Z
 from velostat.sources import csv_lines as C
 from velostat.sources.tables import read_monthly_trips, read_table, read_trip_rows
@@ -306,3 +308,18 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected trips per start station in the latest month, beside the actual ones and last year's."""
     return D.forecast_station_demand(read_monthly_trips(spark, data_dir))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at one instant of each date, and when that was first so."""
+    return Fl.trips_under_way(read_monthly_trips(spark, data_dir))
+
+
+def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where bikes gather in the long run if they only follow riders' trips."""
+    return St.station_importance(read_monthly_trips(spark, data_dir))
+
+
+def nearby_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stations at most 300 metres apart."""
+    return St.nearby_stations(read_monthly_trips(spark, data_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velostat.functions.names import partition_date_values
+from velostat.functions.names import period_month, period_year
 
 PARTITION_COLUMNS = ["partition_year", "partition_month", "partition_day"]
 
@@ -97,12 +97,14 @@ def latest_registrations(registrations: DataFrame) -> DataFrame:
 
 
 def wanted_month_specs(periods: DataFrame, folder: str) -> DataFrame:
-    """The spec (year, month, 1) and enriched folder of each data month in ``periods``."""
-    _, y, m, d = partition_date_values(F.col("period"))
+    """The spec (year, month, 1) and enriched folder of each data month in ``periods``.
+
+    Year and month are the numbers in the period, also where no such month exists.
+    """
     return periods.select(
-        y.alias("partition_year"),
-        m.alias("partition_month"),
-        d.alias("partition_day"),
+        period_year("period").alias("partition_year"),
+        period_month("period").alias("partition_month"),
+        F.lit(1).alias("partition_day"),
         F.concat(F.lit(folder.rstrip("/") + "/period="), F.col("period")).alias("location"),
     ).distinct()
 

@@ -102,22 +102,26 @@ def classify_lines(lines: DataFrame, name_col: str = "file_name", text_col: str
     )
 
 
-def of_kind(classified: DataFrame, kind: str) -> DataFrame:
-    """The classified lines of one kind.
+def of_kind(classified: DataFrame, *kinds: str) -> DataFrame:
+    """The classified lines of some kinds.
 
     Selected by exploding a zero-or-one element array rather than by a filter:
     a filter would be pushed below the projection that splits each line and
     repeat the split there, while this keeps one split per line.
     """
-    picked = F.filter(F.array(F.col("kind")), lambda k: k == kind)
+    picked = F.filter(F.array(F.col("kind")), lambda k: k.isin(*kinds))
     return classified.select("*", F.explode(picked).alias("_picked")).drop("_picked")
 
 
 def trip_rows_from_lines(classified: DataFrame, keys: list[str]) -> DataFrame:
     """Typed trip rows of the lines classified as trips; ``keys`` identify the line."""
     trips = of_kind(classified, "trip").withColumn("_fields", F.transform(F.col("_raw"), unquote))
-    typed = [typed_field(F.get(F.col("_fields"), i), dtype).alias(name) for i, (name, _, dtype) in enumerate(TRIP_FIELDS)]
-    return trips.select(*keys, "period", *typed)
+    return trips.select(*keys, "period", *typed_fields())
+
+
+def typed_fields() -> list[Column]:
+    """The trip columns from the unquoted ``_fields`` of a line."""
+    return [typed_field(F.get(F.col("_fields"), i), dtype).alias(name) for i, (name, _, dtype) in enumerate(TRIP_FIELDS)]
 
 
 def bad_lines(classified: DataFrame, keys: list[str], text_col: str = "line") -> DataFrame:
@@ -125,10 +129,21 @@ def bad_lines(classified: DataFrame, keys: list[str], text_col: str = "line") ->
     return of_kind(classified, "bad").select(*keys, "n_fields", text_col)
 
 
-def set_aside_bad_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Typed trip rows of ``lines``, after the bad lines were written to ``path`` as Parquet."""
-    quarantine_bad_lines(lines).write.mode("overwrite").parquet(path)
-    return scan_raw_csv(lines)
+def parse_once(lines: DataFrame, path: str, quarantine: str) -> DataFrame:
+    """Typed trip rows of ``lines``, with the bad lines written to ``quarantine`` as Parquet.
+
+    The lines are parsed once: trips and bad lines go to ``path`` together, and
+    both results are read from there.
+    """
+    kept = of_kind(classify_lines(lines), "trip", "bad")
+    is_trip = F.col("kind") == "trip"
+    fields = kept.withColumn("_fields", F.when(is_trip, F.transform(F.col("_raw"), unquote)))
+    bad = [F.when(~is_trip, F.col(c)).alias(c) for c in ("n_fields", "line")]
+    parsed = fields.select("file_name", "line_no", "period", *typed_fields(), *bad, "kind")
+    parsed.write.mode("overwrite").partitionBy("kind").parquet(path)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(path)
+    stored.where("kind = 'bad'").select("file_name", "line_no", "n_fields", "line").write.mode("overwrite").parquet(quarantine)
+    return stored.where("kind = 'trip'").drop("n_fields", "line", "kind")
 
 
 def scan_raw_csv(lines: DataFrame) -> DataFrame:

@@ -29,7 +29,5 @@ def land_raw_files(trips: DataFrame, raw_root: str) -> None:
 
 def landed_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     """Rows stored per landed file."""
-    landed = spark.read.option("basePath", raw_root).parquet(raw_root)
-    return landed.groupBy(F.col("period").cast("string").alias("period"), "source_file").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    landed = spark.read.schema("line_no bigint, period string, source_file string").parquet(raw_root)
+    return landed.groupBy("period", "source_file").agg(F.count(F.lit(1)).alias("rows"))
