@@ -120,7 +120,8 @@ def fit_accuracies(patterns: DataFrame, rounds: int = ROUNDS) -> list[float]:
     """How often each rule's votes are right, by expectation-maximisation.
 
     ``patterns`` has one row per vote pattern with its number ``n`` of
-    documents, so its size depends on the number of rules alone.
+    documents, so its size depends on the number of rules alone.  A rule that
+    seems to be wrong more often than right counts for nothing, not backwards.
     """
     accuracies = [FIRST_ACCURACY] * len(RULES)
     for _ in range(rounds):
@@ -131,9 +132,8 @@ def fit_accuracies(patterns: DataFrame, rounds: int = ROUNDS) -> list[float]:
             right = F.when(vote == 1, F.col("p")).when(vote == -1, 1 - F.col("p")).otherwise(0.0)
             sums += [F.sum(right * F.col("n")), F.sum(F.abs(vote) * F.col("n"))]
         row = guessed.agg(*[F.coalesce(s, F.lit(0)).alias(f"s{k}") for k, s in enumerate(sums)]).first()
-        accuracies = [
-            (row[2 * i] + PRIOR_VOTES * FIRST_ACCURACY) / (row[2 * i + 1] + PRIOR_VOTES) for i in range(len(RULES))
-        ]
+        right = [(row[2 * i] + PRIOR_VOTES * FIRST_ACCURACY) / (row[2 * i + 1] + PRIOR_VOTES) for i in range(len(RULES))]
+        accuracies = [max(0.5, a) for a in right]
     return accuracies
 
 
