@@ -2,7 +2,7 @@
 
 Patterns propose spans, validators confirm them (the Luhn sum for cards, mod-97
 for bank accounts, value ranges for addresses), and words near a span adjust its
-score.  All of it runs inside the row, without a shuffle.  Offsets count code
+score; a span that scores too low is dropped.  All of it runs inside the row, without a shuffle.  Offsets count code
 points.
 """
 
@@ -20,6 +20,8 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+KEY = r"(?<![A-Za-z0-9])A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])"
+SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
 
 IP_VALUES = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
@@ -31,9 +33,11 @@ CONTEXT_WORDS = {
     "card": r"(?i)\b(?:card|visa|credit|payment|tarjeta|carte|karte)\b",
     "phone": r"(?i)\b(?:phone|tel|call|mobile|fax|tel[ée]fono|telefon)\b",
     "iban": r"(?i)\b(?:iban|account|bank|konto|cuenta|compte)\b",
+    "key": r"(?i)\b(?:aws|access|key)\b",
+    "secret": r"(?i)\b(?:token|secret|password|passwd|pwd|api[ _-]?key|passwort|contraseña|mot de passe)\b",
 }
-# Score of a validated span without and with such a word.
-SCORES = {"email": (0.9, 1.0), "ip": (0.6, 0.9), "card": (0.8, 1.0), "phone": (0.7, 0.95), "iban": (0.9, 1.0)}
+# Score of a validated span without and with such a word.  A secret looks like any other code, so only the words tell.
+SCORES = {"email": (0.9, 1.0), "ip": (0.6, 0.9), "card": (0.8, 1.0), "phone": (0.7, 0.95), "iban": (0.9, 1.0), "key": (0.9, 1.0), "secret": (0.3, 0.9)}
 KINDS = list(SCORES)
 
 
@@ -69,12 +73,19 @@ def is_iban(match: Column) -> Column:
     return F.length(bare).between(15, 34) & (rest == 1)
 
 
+def is_secret(match: Column) -> Column:
+    """Letters mixed with several digits."""
+    return match.rlike("[A-Za-z]") & match.rlike("[0-9].*[0-9].*[0-9]")
+
+
 PROPOSALS = [
     ("email", EMAIL, lambda t: F.contains(t, F.lit("@")), lambda m: F.lit(True)),
     ("ip", IP, lambda t: t.rlike(r"[0-9]\.[0-9]"), is_ip),
     ("card", CARD, lambda t: t.rlike(r"[0-9](?:[\x20-]?[0-9]){11}"), is_card),
     ("phone", PHONE, lambda t: t.rlike(r"\+[0-9]"), is_phone),
     ("iban", IBAN, lambda t: t.rlike(r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}"), is_iban),
+    ("key", KEY, lambda t: t.rlike("A[KS]IA[0-9A-Z]{16}"), lambda m: F.lit(True)),
+    ("secret", SECRET, lambda t: t.rlike(CONTEXT_WORDS["secret"]), is_secret),
 ]
 SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 

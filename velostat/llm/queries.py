@@ -77,7 +77,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in each document.
 
-    ``base_sha256`` is a checksum of the places of the four counted kinds.
+    ``base_sha256`` is a checksum of the places of the four counted kinds; ``spans``
+    and ``n_spans`` cover the others too.
     """
     found = pii.find_personal_data(documents(spark, data_dir))
     counted = ["email", "ip", "card", "phone"]
@@ -89,7 +90,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans(kinds), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     counts = [F.size(spans([kind])).cast("bigint").alias(f"n_{kind}") for kind in counted]
-    return found.select("doc_id", *counts, F.sha2(places(counted), 256).alias("base_sha256"), places(pii.KINDS).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(places(counted), 256).alias("base_sha256"), places(pii.KINDS).alias("spans"), F.size("personal_data").cast("bigint").alias("n_spans"))
 
 
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
