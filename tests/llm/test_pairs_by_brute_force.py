@@ -147,10 +147,8 @@ def test_queries_whose_buckets_hold_too_few(spark, monkeypatch, block):
     assert hits[0] == (1 + np.argsort(-(crowd[1:] @ crowd[0]))[:20]).tolist()
 
 
-@pytest.mark.parametrize("block", [7, 8_000])
 @pytest.mark.parametrize("spread", [0, 0.001])
-def test_an_id_with_many_rows_takes_one_place(spark, monkeypatch, block, spread):
-    monkeypatch.setattr(neighbours, "BLOCK", block)
+def test_an_id_with_many_rows_takes_one_place(spark, spread):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(100, 64)) / 50 + np.eye(64)[0]
     vectors[1:41] = 2 * np.eye(64)[0] + spread * rng.normal(size=(40, 64))
@@ -159,7 +157,7 @@ def test_an_id_with_many_rows_takes_one_place(spark, monkeypatch, block, spread)
     assert hits[0] == [1] + (41 + np.argsort(-(vectors[41:] @ vectors[0]))[:19]).tolist()
 
 
-@pytest.mark.parametrize("groups", [25, 250])
+@pytest.mark.parametrize("groups", [12, 50, 250])
 def test_recall_with_default_settings(spark, groups):
     rng = np.random.default_rng(4)
     vectors = np.repeat(rng.normal(size=(groups, 64)), 40, 0) + 0.5 * rng.normal(size=(groups * 40, 64))
@@ -169,4 +167,4 @@ def test_recall_with_default_settings(spark, groups):
     score[np.arange(len(score)), np.arange(len(score)) * 20] = -np.inf
     best = np.argsort(-score, 1)[:, :20]
     share = np.mean([len(set(hits[20 * i]) & set(want)) / 20 for i, want in enumerate(best.tolist())])
-    assert share >= (0.9 if len(vectors) > neighbours.BLOCK else 1)
+    assert share >= 0.9

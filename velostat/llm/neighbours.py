@@ -21,7 +21,7 @@ from velostat.llm.texts import written
 
 ROUNDS = 3
 TILE = 20_000  # vectors or queries of a bucket that are compared in one go
-BLOCK = 8_000  # vectors that are compared in one go without buckets; a table of no more is compared whole
+BLOCK = 8_000  # vectors that are compared in one go without buckets
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -162,7 +162,7 @@ def nearest_neighbours(
     is_query: Column,
     k: int = 20,
     tables: int = 4,
-    probes: int = 18,
+    probes: int = 32,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -181,8 +181,6 @@ def nearest_neighbours(
     sound = given.where(F.col("id").isNotNull() & usable(F.col("vector"), F.lit(length)))
     once = sound.groupBy("id", "vector").agg(F.coalesce(F.bool_or("ask"), F.lit(False)).alias("ask"))
     distinct = written(once.select("id", "ask", "vector"), "distinct-vectors")
-    if distinct.count() <= BLOCK:  # the nearest of few vectors lie too far away to share buckets reliably
-        return ranked(compared(against_all(distinct, distinct.where("ask")), k), k)
     entries = written(hashed(distinct, tables, probes), "vector-buckets")
     near = written(ranked(compared(tiled(entries), k), k), "near-vectors")
     wanted = min(k, distinct.select("id").distinct().count() - 1)
