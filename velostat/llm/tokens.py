@@ -23,7 +23,7 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"!-/:-@\[-`{-~"
 PIECE = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?![^{SPACE}{MARKS}])|[^{SPACE}]++)|[{SPACE}]++")
 REMEMBERED = 750_000  # pieces in a generation; those not met for a whole generation are forgotten
-REMEMBERED_IN_TASK = 100_000  # the same where the encoder ends with its task and leaves no memory behind
+REMEMBERED_WHEN_PACKING = 400_000  # the same beside other work that needs the worker's memory
 LONGEST_REMEMBERED = 40  # characters
 TOGETHER = 1 << 21  # characters of text that are encoded in one go
 
@@ -87,9 +87,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """One encoder for all tasks of a worker process, so that it keeps what it has learnt."""
-    return Encoder(path)
+    return Encoder(path, remembered)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int, text_col: str = "text") -> DataFrame:
@@ -109,7 +109,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Encoder(tokenizer_file, REMEMBERED_IN_TASK)
+        own = encoder(tokenizer_file, REMEMBERED_WHEN_PACKING)
         for batch in batches:
             rows: list[tuple] = []
             size = 0
