@@ -23,7 +23,7 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"!-/:-@\[-`{-~"
 PIECE = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?![^{SPACE}{MARKS}])|[^{SPACE}]++)|[{SPACE}]++")
 REMEMBERED = 750_000  # pieces in a generation; those not met for a whole generation are forgotten
-REMEMBERED_WHEN_PACKING = 400_000  # the same beside other work that needs the worker's memory
+REMEMBERED_WHEN_PACKING = 300_000  # the same beside other work that needs the worker's memory
 LONGEST_REMEMBERED = 40  # characters
 TOGETHER = 1 << 21  # characters of text that are encoded in one go
 
