@@ -1,4 +1,4 @@
-"""How bikes move between stations: the busiest routes, gains and losses by the hour, and moves without a trip."""
+"""How bikes move between stations: the busiest routes and chains of stations, gains and losses by the hour, moves without a trip."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.operators.kpis import station_name_lookup
+from velostat.session import cut_lineage
 
 
 def station_flows(trips: DataFrame) -> DataFrame:
@@ -90,3 +91,51 @@ def bike_relocations(trips: DataFrame) -> DataFrame:
     return ends.groupBy("start_month", "station_id").agg(
         F.sum("taken").alias("taken_away"), F.sum(1 - F.col("taken")).alias("brought_in")
     )
+
+
+def departures_in_order(trips: DataFrame) -> DataFrame:
+    """Every trip's bike, start station and ``position`` among the bike's trips, counted from 1.
+
+    Trips are numbered within each month of a bike and continue the months
+    before, so no task needs all trips of a bike.  Trips without a bike or start
+    time are left out; rows that repeat a source line count once.
+    """
+    ridden = trips.where("bikeid is not null and starttime is not null").select(
+        "bikeid", F.date_format("starttime", "yyyyMM").alias("start_month"), "starttime", "source_file", "line_no", "start_station_id"
+    ).distinct()
+    month = ["bikeid", "start_month"]
+    earlier = F.sum("trips").over(Window.partitionBy("bikeid").orderBy("start_month").rowsBetween(Window.unboundedPreceding, -1))
+    counted = ridden.groupBy(*month).agg(F.count(F.lit(1)).alias("trips"))
+    offsets = counted.select(*month, F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    own = F.row_number().over(Window.partitionBy(*month).orderBy("starttime", "source_file", "line_no"))
+    return ridden.withColumn("own", own).join(offsets, month).select(
+        "bikeid", (F.col("earlier") + F.col("own")).alias("position"), F.col("start_station_id").alias("station_id")
+    )
+
+
+def frequent_station_chains(trips: DataFrame, min_bikes: int = 20) -> DataFrame:
+    """Chains of two or more stations from which at least ``min_bikes`` bikes set out one after another.
+
+    ``stations`` are the start stations of consecutive trips of a bike, ``bikes``
+    the bikes that followed the chain and ``times`` how often they did.  A trip
+    without a start station ends a chain.
+
+    A chain is frequent only if it is so without its first and without its last
+    station.  So each step joins the frequent chains that begin one trip apart,
+    which leaves fewer and fewer, until none grows.  The joins are by bike and
+    position: every key has one row on each side.
+    """
+    spark = trips.sparkSession
+    single = departures_in_order(trips).where("station_id is not null")
+    places = cut_lineage(single.select("bikeid", "position", F.array("station_id").alias("stations")))
+    found = spark.createDataFrame([], "stations array<int>, bikes bigint, times bigint")
+    while True:
+        following = places.select("bikeid", (F.col("position") - 1).alias("position"), F.element_at("stations", -1).alias("next"))
+        longer = places.join(following, ["bikeid", "position"]).select("bikeid", "position", F.array_append("stations", F.col("next")).alias("stations"))
+        per_bike = longer.groupBy("stations", "bikeid").agg(F.count(F.lit(1)).alias("times"))
+        counts = per_bike.groupBy("stations").agg(F.count(F.lit(1)).alias("bikes"), F.sum("times").alias("times"))
+        frequent = cut_lineage(counts.where(F.col("bikes") >= min_bikes))
+        if frequent.isEmpty():
+            return found
+        found = found.unionByName(frequent)
+        places = cut_lineage(longer.join(frequent.select("stations"), "stations", "left_semi"))

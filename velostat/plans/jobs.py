@@ -30,6 +30,7 @@ from velostat.operators import enrich as E
 from velostat.operators import kpis as K
 from velostat.operators import quality as Q
 from velostat.operators import reports as R
+from velostat.operators.fleet import bike_sketches
 from velostat.operators.stations import station_register
 from velostat.session import cut_lineage, fresh_folder
 from velostat.sources import catalog as Cat
@@ -150,6 +151,18 @@ def update_monthly_kpis(trips: DataFrame, parts_root: str, as_of_year: int | Non
     return K.monthly_kpis_of_groups(stored.withColumn("period", period_of_monthly_file("source_file")))
 
 
+def update_bike_sketches(trips: DataFrame, sketches_root: str) -> DataFrame:
+    """Store a sketch of the bikes in each new or corrected file; returns those of all files.
+
+    ``distinct_bikes`` counts the bikes of any months from them, without reading
+    a trip again.
+    """
+    require_monthly_files(trips)
+    sketches = bike_sketches(monthly_rows(trips))
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(sketches_root)
+    return trips.sparkSession.read.schema(sketches.schema).parquet(sketches_root)
+
+
 def publish_station_register(trips: DataFrame, path: str) -> DataFrame:
     """Store the register of stations, their names and places over time, in place of the previous one."""
     station_register(monthly_rows(trips)).write.mode("overwrite").parquet(path)

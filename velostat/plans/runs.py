@@ -11,10 +11,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from velostat.functions.names import period_of_monthly_file
 from velostat.operators import enrich as E
 from velostat.operators import kpis as K
 from velostat.operators import reports as R
+from velostat.operators.fleet import distinct_bikes
 from velostat.plans import jobs as J
 from velostat.session import fresh_folder
 from velostat.sources import catalog as Cat
@@ -243,3 +246,12 @@ def stream_raw_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return S.read_ingested(spark, f"{folder}/out", "parsed")
+
+
+def distinct_bikes_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bikes in use in the month, quarter and year up to each month, from stored sketches."""
+    sketches = J.update_bike_sketches(read_trip_rows(spark, data_dir), fresh_folder(spark, "bike-sketches"))
+    last = sketches.select(period_of_monthly_file("source_file").alias("last_period")).distinct()
+    lengths = last.withColumn("months", F.explode(F.array(*map(F.lit, (1, 3, 12)))))
+    first = F.date_format(F.add_months(F.try_to_date("last_period", "yyyyMM"), 1 - F.col("months")), "yyyyMM")
+    return distinct_bikes(sketches, lengths.select(first.alias("first_period"), "last_period"))

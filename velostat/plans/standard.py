@@ -315,6 +315,16 @@ def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fl.trips_under_way(read_monthly_trips(spark, data_dir))
 
 
+def bike_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of trips that a bike makes without an hour's pause, to see when bikes can be checked."""
+    return Fl.bike_shifts(read_monthly_trips(spark, data_dir))
+
+
+def frequent_station_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of stations from which at least 20 bikes set out one after another."""
+    return Ro.frequent_station_chains(read_monthly_trips(spark, data_dir))
+
+
 def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes gather in the long run if they only follow riders' trips."""
     return St.station_importance(read_monthly_trips(spark, data_dir))
