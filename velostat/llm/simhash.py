@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.llm.components import connected_components
+from velostat.llm.long_texts import overlapping_parts
 from velostat.llm.texts import written
 
 BITS = 64
@@ -27,18 +28,25 @@ CHUNK = 200_000  # fingerprints in memory at a time, unless a bucket needs more
 
 def fingerprint(text: str | None, shingle: int) -> int:
     """SimHash of the text's word shingles, A-Z in lower case; 0 for a text without words."""
+    ones, n = np.zeros(BITS, np.int64), 0
+    for _, part in overlapping_parts((text or "").encode(), shingle - 1):
+        hashes = shingle_hashes(part.lower().split(), shingle)
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+        n += len(hashes)
+    return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
+
+
+def shingle_hashes(words: list[bytes], shingle: int) -> np.ndarray:
+    """A hash of each run of ``shingle`` words, or of all words if they are fewer."""
     from xxhash import xxh64_intdigest
 
-    words = (text or "").encode().lower().split()
     if not words:
-        return 0
+        return np.empty(0, "<u8")
     ends = np.cumsum([len(w) + 1 for w in words])
     joined, last = b" ".join(words), max(0, len(words) - shingle)
     starts = [0, *ends[:last].tolist()]
     stops = (ends[-1 - last :] - 1).tolist()
-    hashes = np.array([xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts, stops)], "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+    return np.array([xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts, stops)], "<u8")
 
 
 def fingerprints(docs: DataFrame, shingle: int, text_col: str = "text") -> DataFrame:

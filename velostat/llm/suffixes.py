@@ -10,18 +10,22 @@ full length around its start, and those found in two documents are repeats.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostat.llm.long_texts import overlapping_parts
 from velostat.llm.texts import written
 
 STRETCH = 20  # words of which one starts a suffix
 MINIMISER = 5  # words that are hashed to choose it
 BATCH_BYTES = 1 << 21
+LONG_WORD = re.compile(rb"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{%d,}" % BATCH_BYTES)
 CHUNK = 200_000  # suffixes in memory at a time, unless equal ones need more
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd, so they have inverses modulo 2**64
 
@@ -71,8 +75,11 @@ def lowest_of_next(values: np.ndarray, n: int) -> np.ndarray:
     return best
 
 
-def sparse_suffixes(doc_ids: list[int], texts: list[bytes], min_words: int) -> pa.RecordBatch | None:
-    """The kept suffixes of some texts, each with the hashes of the passages that chose its start."""
+def sparse_suffixes(doc_ids: list[int], firsts: list[int], texts: list[bytes], min_words: int) -> pa.RecordBatch | None:
+    """The kept suffixes of some texts, each with the hashes of the passages that chose its start.
+
+    The words of each text are numbered from its ``firsts``.
+    """
     words, counts = word_hashes(texts)
     if len(words) < min_words:
         return None
@@ -94,24 +101,33 @@ def sparse_suffixes(doc_ids: list[int], texts: list[bytes], min_words: int) -> p
     columns = [
         pa.array(prefix.view(np.int64)),
         pa.array(np.array(doc_ids, np.int64)[text]),
-        pa.array(chosen - (ends - counts)[text]),
+        pa.array(chosen - (ends - counts)[text] + np.array(firsts, np.int64)[text]),
         pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(borders), pa.py_buffer(around)]),
     ]
     return pa.RecordBatch.from_arrays(columns, ["prefix", "doc_id", "first_word", "passages"])
 
 
+def short_words(text: bytes) -> bytes:
+    """The text with a checksum in place of each word that would fill a batch by itself."""
+    if len(text) < BATCH_BYTES:
+        return text
+    return LONG_WORD.sub(lambda word: blake2b(word[0]).hexdigest().encode(), text)
+
+
 def kept_suffixes(docs: DataFrame, min_words: int, text_col: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, size = [], [], 0
+            ids, firsts, texts, size = [], [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(doc_id)
-                texts.append(text.as_py().encode())
-                size += len(texts[-1])
-                if size > BATCH_BYTES:
-                    yield sparse_suffixes(ids, texts, min_words)
-                    ids, texts, size = [], [], 0
-            yield sparse_suffixes(ids, texts, min_words)
+                for first, part in overlapping_parts(short_words(text.as_py().encode()), min_words - 1):
+                    ids.append(doc_id)
+                    firsts.append(first)
+                    texts.append(part)
+                    size += len(part)
+                    if size > BATCH_BYTES:
+                        yield sparse_suffixes(ids, firsts, texts, min_words)
+                        ids, firsts, texts, size = [], [], [], 0
+            yield sparse_suffixes(ids, firsts, texts, min_words)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return filter(None, scan(batches))

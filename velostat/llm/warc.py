@@ -24,7 +24,8 @@ from velostat.llm.texts import written
 from velostat.session import fresh_folder
 
 PART = 1 << 20  # bytes read or written at a time
-MAX_HEADER = 1 << 20
+READ_BYTES = 8 << 20  # payloads of about this size are returned at a time
+MAX_HEADER = 1 << 26  # room for any address; a longer header means a damaged file
 GZIP = 31  # zlib's number for a gzip stream with the largest window
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:page:{}>"
@@ -210,10 +211,15 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 with opened(path) as source, opened(f"{path}.index") as index:
                     members = [tuple(map(int, line.split(b"\t"))) for line in index.read().splitlines()]
-                    for at in range(0, len(members), 500):
-                        yield pa.RecordBatch.from_pylist(
-                            [row(*read_member(source, *m), path) for m in members[at : at + 500]], shape
-                        )
+                    rows, size = [], 0
+                    for member in members:
+                        fields, block = read_member(source, *member)
+                        rows.append(row(fields, block, path))
+                        size += len(block)
+                        if len(rows) == 500 or size > READ_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, shape)
+                            rows, size = [], 0
+                    yield pa.RecordBatch.from_pylist(rows, shape)
 
     def row(fields: dict[str, str], block: bytes, path: str) -> dict:
         kind, digest, size = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:"), int(fields["payload-length"])
