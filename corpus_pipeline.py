@@ -2,7 +2,7 @@
 
 Every stage reads what the one before kept, and its result is written to shared
 storage before the next begins, so a lost executor costs part of one stage.
-Texts are joined with keys by hashing the keys, so that no task sorts texts.
+Texts are joined with keys by hashing the keys; only the mix puts texts in order.
 Documents are told apart by id and text, so ids may repeat or be missing.
 """
 
@@ -16,6 +16,8 @@ from velostat.llm.queries import SEQUENCE_TOKENS, tokenizer_file
 from velostat.llm.texts import written
 from velostat.sources.tables import read_table
 
+SPREAD = 1327217885  # 2**31 by the golden ratio: being odd, it gives every number below 2**31 another one, evenly spread
+
 
 def row_key() -> Column:
     """A hash of id and text; only rows that repeat a document share it."""
@@ -50,17 +52,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes whole documents up to three times, so that each source supplies about its target share of words."""
+    """The mixed stream, in order: whole documents up to three times, all sources in about their target shares throughout."""
     keyed = docs.withColumn("row_key", row_key())
     sizes = mixing.document_sizes(keyed.select(F.col("row_key").alias("doc_id"), "source", "text"))
-    taken = mixing.whole_documents(sizes, mixing.cyclic_weights(sizes)).select(F.col("doc_id").alias("row_key"))
-    return keyed.join(taken.hint("shuffle_hash"), "row_key").select(*docs.columns)
+    taken = mixing.whole_documents(sizes, mixing.cyclic_weights(sizes)).select(F.col("doc_id").alias("row_key"), "slot", "block_at")
+    return keyed.join(written(taken, "mixed-rows").hint("shuffle_hash"), "row_key").orderBy("slot", "block_at").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the ids of all documents into sequences of 2048."""
+    """Packs the ids of all documents into sequences of 2048; in order of ``sequence_id`` they hold all sources evenly.
+
+    Pieces of one length follow the mix.  The packing begins with the longest, so
+    its sequences are numbered anew, neighbours far apart.
+    """
     pieces = tokens.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), 0, SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS, ["doc_id", "piece", F.xxhash64("ids")])
+    packed = packing.pack(pieces.withColumn("at", F.monotonically_increasing_id()), SEQUENCE_TOKENS, ["at"])
+    return packed.drop("at").withColumn("sequence_id", F.col("sequence_id") * SPREAD % (1 << 31))
 
 
 STAGES = [

@@ -3,8 +3,11 @@
 from collections import defaultdict
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 from texts_made_up import odd_texts, prose
 
+from velostat.llm.texts import written
+
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
@@ -55,5 +58,23 @@ def test_documents_with_missing_or_repeated_ids(spark):
     assert packed.where("piece = 0").count() == len(want)
 
 
+def test_sources_stay_even_from_the_mix_to_the_sequences(spark):
+    rows = [(i, prose(i, 250 if i % 2 else 1000), "en", "ab"[i % 2], 1) for i in range(240)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5, "doc_id")
+    mixed = written(corpus_pipeline.mix_by_source(spark, docs, "unused"), "mixed")
+    in_order = corpus_pipeline.mix_by_source(spark, docs, "unused").select("source", F.size(F.split("text", " ")).alias("n")).collect()
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "unused").orderBy("sequence_id", "offset").collect()
+    for stream in ([(r.source, r.n) for r in in_order], [("ab"[r.doc_id % 2], r.length) for r in packed]):
+        total = sum(n for _, n in stream)
+        share = sum(n for s, n in stream if s == "b") / total
+        eighths = defaultdict(lambda: defaultdict(int))
+        passed = 0
+        for source, n in stream:
+            eighths[8 * passed // total][source] += n
+            passed += n
+        assert len(eighths) == 8 and 0.15 < share < 0.9
+        assert all(abs(e["b"] / (e["a"] + e["b"]) - share) < 0.08 for e in eighths.values()), (share, eighths)
+
+
 def test_no_documents(spark):
     assert through(spark, spark.createDataFrame([], SCHEMA))[-1].count() == 0

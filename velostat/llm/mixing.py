@@ -103,6 +103,13 @@ def van_der_corput(number: Column, bits: int) -> Column:
     return F.conv(F.reverse(F.lpad(F.bin(number), bits, "0")), 2, 10).cast("long")
 
 
+def stream_quotas(weights: DataFrame, block_words: int, max_repeats: int) -> tuple[DataFrame, int]:
+    """The sources' quotas, and how many binary digits the slots of all their blocks need."""
+    quotas = written(block_quotas(source_targets(weights, max_repeats), block_words), "source-quotas")
+    n_blocks = quotas.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
+    return quotas, max(1, int(n_blocks).bit_length())
+
+
 def mix_sources(
     sizes: DataFrame, weights: DataFrame, block_words: int = BLOCK_WORDS, max_repeats: int = MAX_REPEATS, seed: int = 0
 ) -> DataFrame:
@@ -114,9 +121,7 @@ def mix_sources(
     row for each part; ``round`` counts the readings of its source.  Documents
     without words have no rows, and an empty table gives an empty stream.
     """
-    quotas = written(block_quotas(source_targets(weights, max_repeats), block_words), "source-quotas")
-    n_blocks = quotas.agg(F.coalesce(F.sum("blocks"), F.lit(0))).first()[0]
-    bits = max(1, int(n_blocks).bit_length())
+    quotas, bits = stream_quotas(weights, block_words, max_repeats)
     sources = quotas.select(F.col("source").alias("of"), "source_size", "target", "to_take", "first_block")
     read = laid_out(sizes, seed).join(sources, F.col("source").eqNullSafe(F.col("of"))).where("size > 0")
     rounds = read.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
@@ -154,37 +159,54 @@ def document_shares(sizes: DataFrame, weights: DataFrame, stream: DataFrame, max
     )
 
 
-def whole_documents(sizes: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """The mix in whole documents: ``doc_id`` and ``copy`` once for each time that a document is taken.
+def whole_documents(
+    sizes: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 0, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """The mixed stream in whole documents: ``doc_id`` and ``copy`` once for each time that a document is taken.
 
     A source is read in shuffled order, in full as often as its target allows.
     After that a document is taken if at least half of it fits into what is left
     of the target, else passed over for the next ones, until less than a
     hundredth of the target is missing.  None is taken over ``max_repeats`` times.
+
+    Blocks lie as in ``mix_sources``, and a document stays whole in the block in
+    which it begins.  Ordering by ``slot``, then by ``block_at``, gives the stream.
     """
-    goals = source_targets(weights, max_repeats).where("source_size > 0").withColumn("goal", F.round("target").cast("long"))
+    quotas, bits = stream_quotas(weights, block_words, max_repeats)
     gaps = written(
-        goals.selectExpr("source of", "goal", "goal div source_size readings", "goal % source_size gap"), "source-gaps"
+        quotas.where("source_size > 0").selectExpr(
+            "source of", "source_size", "first_block", "to_take goal", "to_take div source_size readings", "to_take % source_size gap"
+        ),
+        "source-gaps",
     )
     same = F.col("source").eqNullSafe(F.col("of"))
+    place = ["doc_id", "copy", "first_block", "begin"]
     read = sizes.where("size > 0")
-    in_full = F.explode(F.array_repeat(F.lit(0), F.col("readings").cast("int")))
-    taken = read.join(gaps, same).select("doc_id", "copy", in_full.alias("reading")).drop("reading")
+    in_full = F.posexplode(F.array_repeat(F.lit(0), F.col("readings").cast("int"))).alias("reading", "_")
+    taken = laid_out(read, seed).join(gaps, same).select("*", in_full)
+    taken = taken.withColumn("begin", F.col("reading") * F.col("source_size") + F.col("at")).select(place)
     for again in range(max_repeats):
         left = read
         while True:
             missing = gaps.where((100 * F.col("gap") > F.col("goal")) & (F.col("readings") + again < max_repeats))
             if missing.isEmpty():
-                return taken
-            fitting = left.join(missing, same).where("size <= 2 * gap").select(*sizes.columns, "gap")
+                return in_blocks(taken, bits, block_words)
+            fitting = left.join(missing, same).where("size <= 2 * gap").select(*sizes.columns, "first_block", "goal", "gap")
             placed = written(laid_out(fitting, seed).withColumn("fits", F.expr("2 * at + size <= 2 * gap")), "gap-documents")
             added = placed.where("fits")
             filled = added.groupBy(F.col("source").alias("by")).agg(F.sum("size").alias("filled"))
             if added.isEmpty():
                 break
-            taken = taken.unionByName(added.select("doc_id", "copy"))
+            taken = taken.unionByName(added.withColumn("begin", F.expr("goal - gap + at")).select(place))
             rest = F.col("gap") - F.coalesce("filled", F.lit(0))
             joined = gaps.join(filled, F.col("of").eqNullSafe(F.col("by")), "left")
-            gaps = written(joined.select("of", "goal", "readings", rest.alias("gap")), "source-gaps")
+            gaps = written(joined.withColumn("gap", rest).select(gaps.columns), "source-gaps")
             left = placed.where("not fits").select(*sizes.columns)
-    return taken
+    return in_blocks(taken, bits, block_words)
+
+
+def in_blocks(taken: DataFrame, bits: int, block_words: int) -> DataFrame:
+    """``doc_id`` and ``copy`` with the slot of the block in which the document begins, and its place there."""
+    block = F.floor(F.col("begin") / block_words)
+    slot = van_der_corput(F.col("first_block") + block, bits)
+    return taken.select("doc_id", "copy", slot.alias("slot"), (F.col("begin") - block * block_words).alias("block_at"))
