@@ -150,3 +150,13 @@ def test_files_of_impossible_months_take_part(spark, sf001):
     assert {(r.period, r.rows) for r in landed_counts(spark, layout.raw).collect()} == {
         ("201601", monthly.count()), ("201613", 5), ("201600", 5), ("000112", 5)
     }
+
+
+def test_no_task_lands_all_rows_of_a_large_file(spark, monkeypatch):
+    monkeypatch.setattr("velostat.session.ROWS_PER_TASK", 100)
+    name = F.lit("201601-city-tripdata.csv")
+    trips = spark.range(1000, numPartitions=1).select(name.alias("source_file"), F.col("id").alias("line_no"))
+    root = fresh_folder(spark, "landing")
+    land_raw_files(trips, root)
+    per_task = spark.read.parquet(root).groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.sum("count"), F.max("count") <= 200).first() == (1000, True)

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+ROWS_PER_TASK = 500_000
+MOST_TASKS = 200  # up to here a shuffle writes its rows straight to files instead of sorting them in memory
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,6 +39,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def tasks_for(rows: int) -> int:
+    """Over how many tasks to spread wide rows that each task is to sort or group in memory."""
+    return min(MOST_TASKS, 1 + rows // ROWS_PER_TASK)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and return it with a short lineage."""
     sc = df.sparkSession.sparkContext

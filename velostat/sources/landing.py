@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.functions.names import is_monthly_file, period_of_monthly_file
+from velostat.session import tasks_for
 
 
 def land_raw_files(trips: DataFrame, raw_root: str) -> None:
-    """Write each monthly file's rows unchanged under its month and name."""
+    """Write each monthly file's rows unchanged under its month and name.
+
+    The writer sorts a task's rows by folder, so each task gets a moderate stretch
+    of the files, however large the pieces are in which the rows are read.
+    """
     monthly = trips.where(is_monthly_file("source_file")).withColumn(
         "period", period_of_monthly_file("source_file")
     )
     (
-        monthly.write.mode("overwrite")
+        monthly.repartitionByRange(tasks_for(monthly.count()), "source_file", "line_no")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period", "source_file")
         .parquet(raw_root)
