@@ -170,6 +170,16 @@ def test_landing_differences(spark):
     assert changed == {("a", 5, None, 1, 0), ("a", 6, "x", 1, 0), ("a", 6, "X", 0, 1), ("gone", 1, "y", 1, 0), ("new", 1, "y", 0, 2)}
 
 
+def test_no_task_compares_all_trips_of_a_large_landing(spark, monkeypatch):
+    monkeypatch.setattr("velostat.session.ROWS_PER_TASK", 100)
+    trips = spark.range(1000, numPartitions=1).selectExpr("'a' source_file", "id line_no", "id bikeid", "id / 2 latitude")
+    path = fresh_folder(spark, "differences")
+    compared = differences.landing_differences(trips, trips.withColumn("latitude", F.col("latitude") + 1), path)
+    assert [tuple(r) for r in compared.collect()] == [("a", 0, 1000, 1000)]
+    per_task = spark.read.parquet(path).groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.sum("count"), F.max("count") <= 400).first() == (2000, True)
+
+
 def test_monthly_records_from_files_in_any_order(spark, sf001):
     trips = read_trip_rows(spark, sf001)
     names = sorted(r.source_file for r in read_monthly_trips(spark, sf001).select("source_file").distinct().collect())
