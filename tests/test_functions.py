@@ -217,7 +217,7 @@ def _half_even(num, den):
 def test_half_even_ratio_is_exact(spark, pairs):
     from velostat.functions.numeric import half_even_ratio
 
-    pairs = pairs + [(5, 2), (7, 2), (-5, 2), (-7, 2), (2**60 + 1, 2), (3 * 2**55 + 1, 2)]
+    pairs = pairs + [(5, 2), (7, 2), (-5, 2), (-7, 2), (2**60 + 1, 2), (3 * 2**55 + 1, 2), (2**56 - 4, 5)]
     df = spark.createDataFrame(pairs, "n long, d long")
     got = [r[0] for r in df.select(half_even_ratio(F.col("n"), F.col("d"))).collect()]
     assert got == [float(_half_even(n, d)) for n, d in pairs]

@@ -10,14 +10,13 @@ def half_even_ratio(num: Column, den: Column) -> Column:
     """``num / den`` rounded half-even to a whole number, computed exactly on integers.
 
     ``num`` and ``den`` are integer columns with ``den > 0``; NULL when ``den`` is
-    0 or NULL.  Floor division is estimated in floating point and corrected by
-    one step, so sums larger than 2**53 still round correctly.
+    0 or NULL.  No step before the last goes through floating point, so quotients
+    larger than 2**53 still round correctly.
     """
     n = num.cast("long")
     d = den.cast("long")
-    q0 = F.floor(n / d).cast("long")
-    r0 = n - q0 * d
-    q = F.when(r0 < 0, q0 - 1).when(r0 >= d, q0 + 1).otherwise(q0)
+    q0 = F.call_function("div", n, d)
+    q = F.when(n - q0 * d < 0, q0 - 1).otherwise(q0)
     r = n - q * d
     twice = r * 2
     up = (twice > d) | ((twice == d) & (F.pmod(q, F.lit(2)) == 1))
