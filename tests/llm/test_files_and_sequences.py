@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -37,6 +38,24 @@ def test_pieces_encode_like_whole_texts(name, monkeypatch):
         assert np.frombuffer(ids, "<u4").tolist() == whole(text), repr(text)[:80]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_go_straight_to_the_merges(name):
+    path, whole = tokenizer(name)
+    letters = [c for c in map(chr, range(0x250)) if re.fullmatch(f"[{tokens.LETTERS}]", c)]
+    text = " ".join(f"A{c}b{c} {c}" for c in letters)
+    encoder = tokens.Encoder(path)
+    encoder.tokenizer = None  # the slow way is closed
+    assert np.frombuffer(next(iter(encoder.encode_all([text]))), "<u4").tolist() == whole(text)
+
+
+def test_remembered_pieces_are_bounded_within_a_text():
+    path, whole = tokenizer("word_bpe_49k.json")
+    encoder = tokens.Encoder(path, remembered=50)
+    text = " ".join(f"{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz")
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole(text)
+    assert len(encoder.pieces) <= 50 and len(encoder.pieces.older) <= 50
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_256), st.integers(0, 2**32 - 1)), max_size=400))
 def test_packed_ids_come_back(values):

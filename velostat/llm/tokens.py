@@ -1,8 +1,8 @@
 """Token ids of texts from a public tokenizer file, as little-endian unsigned 32-bit numbers.
 
 Neither vocabulary lets a token reach over the start of a run of white space, or
-from a letter to a punctuation mark, so a text is split there and every distinct
-piece is encoded once.
+from a letter to a punctuation mark, so a text is split there and a piece is
+encoded when it is first met.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,18 +20,46 @@ from pyspark.sql import DataFrame
 # White space as Unicode and the vocabularies' own patterns define it.
 SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Some letters and marks between which both vocabularies always cut; an apostrophe starts a token with what follows it.
-LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"!-/:-@\[-`{-~"
+# The capital I with a dot is not among the letters, as its small form is a letter and a mark.
+LETTERS, MARKS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f", r"!-/:-@\[-`{-~"
 PIECE = re.compile(f"[{SPACE}]*+(?:[{LETTERS}]++(?![^{SPACE}{MARKS}])|[^{SPACE}]++)|[{SPACE}]++")
+GAP = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
+# Words that a vocabulary takes as one unit, and what it does to them first: nothing, or drop white space and capitals.
+WORDS = [(re.compile(f" ?[{LETTERS}]+"), str), (re.compile(f"[{SPACE}]*[{LETTERS}]+"), lambda word: word.lstrip().lower())]
 REMEMBERED = 750_000  # pieces in a generation; those not met for a whole generation are forgotten
 REMEMBERED_WHEN_PACKING = 300_000  # the same beside other work that needs the worker's memory
 LONGEST_REMEMBERED = 40  # characters
-TOGETHER = 1 << 21  # characters of text that are encoded in one go
-
-WORD = re.compile(" ?[A-Za-z]+")  # a single token before merging, in vocabularies of bytes
-SPACE_IN_VOCABULARY = "\u0120"
+TOGETHER = 1 << 21  # characters of a long text that are split in one go
 OUTPUT_BYTES = 1 << 23
 
 
+class Pieces(dict):
+    """The ids of pieces; looking up a new one encodes it."""
+
+    def __init__(self, encode: Callable[[str], bytes], remembered: int):
+        self.encode, self.remembered = encode, remembered
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= self.remembered:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
+def letters_for_bytes() -> dict[int, str]:
+    """The letters that stand for the UTF-8 bytes of spaces and letters in vocabularies of bytes."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    show = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    return {byte: letter for c in map(chr, range(0x20, 0x250)) for byte, letter in zip(c.encode(), show(c)[0][0])}
+
+
 class Encoder:
     """Encodes texts with a tokenizer file; special tokens in a text are ordinary text."""
 
@@ -41,49 +69,41 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        # Without a normaliser such words go straight to the merges.
-        self.merges = self.tokenizer.model if self.tokenizer.normalizer is None else None
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; null is an empty text."""
-        pieces = [PIECE.findall(text or "") for text in texts]
-        unseen = set().union(*pieces).difference(self.known)
-        for piece in unseen.intersection(self.older):
-            self.known[piece] = self.older[piece]
-        new = [piece for piece in unseen if piece not in self.known]
-        rest = new
-        if self.merges:
-            rest = []
-            for piece in new:
-                if WORD.fullmatch(piece):
-                    tokens = self.merges.tokenize(piece.replace(" ", SPACE_IN_VOCABULARY))
-                    self.known[piece] = array("I", [token.id for token in tokens]).tobytes()
-                else:
-                    rest.append(piece)
-        coded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        self.known.update(zip(rest, [array("I", c.ids).tobytes() for c in coded]))
-        ids = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
-        for piece in new:
-            if len(piece) > LONGEST_REMEMBERED:
-                del self.known[piece]
-        if len(self.known) > self.remembered:
-            self.known, self.older = {}, self.known
-        return ids
+        self.merges = self.tokenizer.model
+        self.letters = letters_for_bytes()
+        self.word, self.prepare = self.word_rule()
+        self.pieces = Pieces(self.encode_piece, remembered)
+
+    def word_rule(self) -> tuple[re.Pattern, Callable[[str], str]]:
+        """The one of ``WORDS`` that this tokenizer follows, found by trying; no words if it follows none."""
+        word, normalizer = " \xc9a", self.tokenizer.normalizer
+        normal = normalizer.normalize_str(word) if normalizer else word
+        units = [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        return next((rule for rule in WORDS if units == [self.in_letters(rule[1](word))]), (re.compile("(?!)"), str))
+
+    def in_letters(self, word: str) -> str:
+        return word.encode().decode("latin-1").translate(self.letters)
+
+    def encode_piece(self, piece: str) -> bytes:
+        if self.word.fullmatch(piece):  # straight to the merges, without the tokenizer's own patterns
+            ids = [token.id for token in self.merges.tokenize(self.in_letters(self.prepare(piece)))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; null is an empty text."""
+        text, at, ids = text or "", 0, []
+        while at < len(text):
+            gap = GAP.search(text, at + TOGETHER)
+            end = gap.start() if gap else len(text)
+            ids.append(b"".join(map(self.pieces.__getitem__, PIECE.findall(text, at, end))))
+            at = end
+        return b"".join(ids)
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The same for any number of texts, some at a time."""
-        waiting: list[str | None] = []
-        size = 0
-        for text in texts:
-            waiting.append(text)
-            size += len(text or "")
-            if size >= TOGETHER:
-                yield from self.encode(waiting)
-                waiting, size = [], 0
-        yield from self.encode(waiting)
+        """The ids of each text."""
+        return map(self.encode, texts)
 
 
 @lru_cache(maxsize=1)
